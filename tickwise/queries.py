@@ -312,63 +312,3 @@ def sector_volume_trend_fit(spark, root):
 
 def up_year_classifier(spark, root):
     return models.up_year_classifier(_prices(spark, root), 2012)
-
-
-# Streaming jobs, run until the available input is processed
-
-def _feed_path(root):
-    return table_path(root, "bar_updates")
-
-
-def stream_final_bars(spark, root):
-    from tickwise.streaming import feed
-    out = run_folder(spark, "stream_final_bars")
-    q = feed.start_final_bars(spark, _feed_path(root), f"{out}/sink", f"{out}/checkpoint")
-    q.awaitTermination()
-    return spark.read.parquet(f"{out}/sink").select(*feed.FINAL_BAR_COLUMNS)
-
-
-def stream_sector_daily_volume(spark, root):
-    from tickwise.streaming import feed
-    out = run_folder(spark, "stream_sector_daily_volume")
-    q = feed.start_final_bars(spark, _feed_path(root), f"{out}/bars", f"{out}/checkpoint",
-                              listings=_listings(spark, root), sector_sink=f"{out}/sink")
-    q.awaitTermination()
-    return spark.read.parquet(f"{out}/sink").select("sector", "date", "volume", "n_tickers")
-
-
-def stream_distinct_updates(spark, root):
-    from tickwise.streaming import feed
-    out = run_folder(spark, "stream_distinct_updates")
-    q = feed.start_distinct_updates(spark, _feed_path(root), f"{out}/sink", f"{out}/checkpoint")
-    q.awaitTermination()
-    return spark.read.parquet(f"{out}/sink").select(
-        "update_id", "ticker", "date", "published_at", "first_received_at", "deliveries")
-
-
-def stream_late_updates(spark, root):
-    from tickwise.streaming import feed
-    out = run_folder(spark, "stream_late_updates")
-    q = feed.start_distinct_updates(spark, _feed_path(root), f"{out}/updates",
-                                    f"{out}/checkpoint", late_sink=f"{out}/sink")
-    q.awaitTermination()
-    return spark.read.parquet(f"{out}/sink").select(
-        "date", "updates", "late", "max_delay_seconds", "corrections")
-
-
-def stream_update_activity(spark, root):
-    from tickwise.streaming import feed
-    out = run_folder(spark, "stream_update_activity")
-    q = feed.start_update_activity(spark, _feed_path(root), f"{out}/sink", f"{out}/checkpoint")
-    q.awaitTermination()
-    return spark.read.parquet(f"{out}/sink").select("ticker", "window_start", "updates")
-
-
-def stream_merge_feed_into_history(spark, root):
-    from tickwise.streaming import feed
-    out = run_folder(spark, "stream_merge_feed_into_history")
-    feed.init_history(_prices(spark, root), f"{out}/history")
-    q = feed.start_merge_feed_into_history(spark, _feed_path(root), f"{out}/history",
-                                           f"{out}/checkpoint")
-    q.awaitTermination()
-    return feed.history_table(spark, f"{out}/history")
