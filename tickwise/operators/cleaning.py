@@ -43,8 +43,13 @@ def clean_prices(prices: DataFrame, start: int | None = None,
 
 
 def distinct_listings(listings: DataFrame) -> DataFrame:
-    """One row per ticker; repeated listing rows of a ticker are copies."""
-    return listings.dropDuplicates(["ticker"]).select(*LISTING_COLUMNS)
+    """Distinct listing rows: one per ticker, as repeated rows of a ticker are copies.
+
+    A whole-row ``distinct`` plans as a hash aggregate (filters on its
+    columns move below it), where keeping the first row per ticker would
+    need a sort-based aggregate over the string columns.
+    """
+    return listings.select(*LISTING_COLUMNS).distinct()
 
 
 def clean_listings(listings: DataFrame) -> DataFrame:
