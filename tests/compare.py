@@ -22,7 +22,8 @@ def run_duckdb(sql: str, root: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t)}.parquet')")
+        source = os.path.join(root, t) + ".parquet"
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source}')")
     return con.execute(sql).df()
 
 

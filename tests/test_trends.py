@@ -31,7 +31,8 @@ def _expected_trends(root):
 
 
 def test_company_trends(spark, odd):
-    got = {(r["name"], r["sector"]): r["trend"] for r in queries.company_trends(spark, odd).collect()}
+    got = {(r["name"], r["sector"]): r["trend"]
+           for r in queries.company_trends(spark, odd).collect()}
     expected = _expected_trends(odd)
     assert set(got) == set(expected)
     for k, trend in got.items():
@@ -80,8 +81,10 @@ def test_multi_sector_and_exchange_companies(spark, odd):
         FROM (SELECT DISTINCT * FROM listings)
         WHERE ticker IN (SELECT ticker FROM daily_prices) GROUP BY name""", odd)
     two = {r.name: list(r.sectors) for r in card.itertuples() if len(r.sectors) == 2}
-    multi = {r.name: (list(r.exchanges), r.n) for r in card.itertuples() if len(r.exchanges) >= 2}
-    got_two = {r["name"]: r["sectors"] for r in queries.multi_sector_companies(spark, odd).collect()}
+    multi = {r.name: (list(r.exchanges), r.n)
+             for r in card.itertuples() if len(r.exchanges) >= 2}
+    got_two = {r["name"]: r["sectors"]
+               for r in queries.multi_sector_companies(spark, odd).collect()}
     got_multi = {r["name"]: (r["exchanges"], r["n_tickers"])
                  for r in queries.multi_exchange_companies(spark, odd).collect()}
     assert got_two == two

@@ -1,9 +1,9 @@
 """Column expressions shared by the operators (all JVM-side built-ins)."""
 
 from tickwise.functions.columns import (
-    change, known_label, pct_label, round_half_up, year_of, year_range_filter,
+    change, known_label, pct_label, round_half_up, round_to, year_of, year_range_filter,
 )
 from tickwise.functions.formatting import plain_number
 
-__all__ = ["change", "known_label", "pct_label", "plain_number", "round_half_up",
+__all__ = ["change", "known_label", "pct_label", "plain_number", "round_half_up", "round_to",
            "year_of", "year_range_filter"]

@@ -46,6 +46,15 @@ def round_half_up(c, digits: int = 0) -> Column:
     return F.round(_col(c), digits)
 
 
+def round_to(c, digits: int = 0, rounding: str = "half_up") -> Column:
+    """Round with ties away from zero ('half_up') or to even ('half_even')."""
+    if rounding == "half_even":
+        return F.bround(_col(c), digits)
+    if rounding != "half_up":
+        raise ValueError(f"unknown rounding {rounding!r}")
+    return F.round(_col(c), digits)
+
+
 def pct_label(year: int, value) -> Column:
     """'<year>: <value>%' with a plain integer value, e.g. '2018: -3%'."""
     return F.concat(F.lit(f"{year}: "), _col(value).cast("string"), F.lit("%"))

@@ -83,7 +83,8 @@ def group_year_volume(rows: DataFrame, group) -> DataFrame:
                  F.count(F.lit(1)).alias("rows")))
 
 
-def group_trend(rows: DataFrame, group: str, digits: int = 2) -> DataFrame:
+def group_trend(rows: DataFrame, group: str, digits: int | None = 2,
+                percent: bool = True) -> DataFrame:
     """Per (group, year): total volume, rounded percent change, mean daily close.
 
     Two aggregations read the same joined rows: per (group, ticker, year)
@@ -101,7 +102,8 @@ def group_trend(rows: DataFrame, group: str, digits: int = 2) -> DataFrame:
                       F.sum("first_close").alias("sum_first"),
                       F.sum("last_close").alias("sum_last")))
     daily = avg_daily_close(daily_group_close(rows, group), group)
+    pct = change("sum_first", "sum_last", percent)
+    if digits is not None:
+        pct = round_half_up(pct, digits)
     return (per_group.join(daily, [group, "year"])
-            .select(group, "year", "total_volume",
-                    round_half_up(change("sum_first", "sum_last"), digits).alias("pct_change"),
-                    "avg_daily_close"))
+            .select(group, "year", "total_volume", pct.alias("pct_change"), "avg_daily_close"))

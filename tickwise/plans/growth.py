@@ -26,26 +26,28 @@ def range_summary(prices: DataFrame, start: int, end: int) -> DataFrame:
                  F.count(F.lit(1)).alias("days")))
 
 
-def _eligible_growth(prices: DataFrame, start: int, end: int) -> DataFrame:
+def _eligible_growth(prices: DataFrame, start: int, end: int,
+                     percent: bool = True) -> DataFrame:
     s = range_summary(prices, start, end)
     return (s.where((year_of("first_date") == start) & (year_of("last_date") == end))
             .select("ticker",
-                    change("first_close", "last_close").alias("pct_change"),
+                    change("first_close", "last_close", percent).alias("pct_change"),
                     "min_low", "max_high", "avg_volume"))
 
 
 def top_growth(prices: DataFrame, start: int = 1998, end: int = 2018,
-               k: int = 10) -> DataFrame:
+               k: int = 10, percent: bool = True) -> DataFrame:
     """The k tickers whose close grew most from the start to the end year.
 
     Eligible tickers have clean rows in both boundary years (gaps between
     are allowed).  pct_change is the unrounded percent change from the
     close on the earliest date to the close on the latest date in range;
     NULL (ranked last) when the earliest close is 0.  Ties go to the
-    smaller ticker.  ``orderBy().limit(k)`` plans as a top-k per partition
-    followed by a k-row merge, never a global sort.
+    smaller ticker; ``percent=False`` gives the fraction.  ``orderBy().limit(k)``
+    plans as a top-k per partition followed by a k-row merge, never a
+    global sort.
     """
-    return (_eligible_growth(prices, start, end)
+    return (_eligible_growth(prices, start, end, percent)
             .orderBy(F.col("pct_change").desc_nulls_last(), F.col("ticker").asc())
             .limit(k))
 

@@ -26,12 +26,15 @@ def _joined(prices: DataFrame, listings: DataFrame, label: str, known_only: bool
 
 
 def sector_trend(prices: DataFrame, listings: DataFrame, start: int = 2004,
-                 end: int = 2018) -> DataFrame:
+                 end: int = 2018, percent: bool = True, digits: int | None = 2) -> DataFrame:
     """Per known sector and year in range: total volume, percent change of
     summed first/last closes (2 places, half away from zero) and the mean
-    of the sector's summed daily close."""
+    of the sector's summed daily close.
+
+    ``percent=False, digits=None`` gives the unrounded fraction instead.
+    """
     rows = _joined(prices, listings, "sector", True, start, end)
-    return group_trend(rows, "sector", 2)
+    return group_trend(rows, "sector", digits, percent)
 
 
 def exchange_year_trend(prices: DataFrame, listings: DataFrame, start: int = 2004,
@@ -83,6 +86,17 @@ def sector_year_ticker_count(prices: DataFrame, listings: DataFrame) -> DataFram
             .groupBy("sector", "year").agg(F.count(F.lit(1)).alias("n_tickers")))
 
 
+def sector_year_change(prices: DataFrame, listings: DataFrame, sector: str,
+                       year: int) -> DataFrame:
+    """Unrounded fractional change of one known sector in one year."""
+    dim = (distinct_listings(listings).where(F.col("sector") == F.lit(sector))
+           .where(known_label("sector")).select("ticker", "sector"))
+    rows = clean_prices(prices, year, year).select("ticker", "date", "close").join(dim, "ticker")
+    sums = group_year_endpoints(ticker_year_endpoints(rows, ["ticker", "sector"]), "sector")
+    return sums.select("sector", "year",
+                       change("sum_first_close", "sum_last_close", percent=False).alias("change"))
+
+
 def sector_yearly_change(prices: DataFrame, listings: DataFrame) -> DataFrame:
     """Unrounded fractional yearly change per known sector and year."""
     rows = priced_listings(prices, listings)
