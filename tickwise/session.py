@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
 # coalescing of shuffle partitions, skew-join splitting and broadcast
-# conversion from measured sizes) and no web UI.
+# conversion from measured sizes), dynamic partition overwrite and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +18,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state (feed dedupe, windowed counts) in RocksDB on local
+    # disk, checkpointed to the stream's checkpoint folder, rather than on
+    # the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
