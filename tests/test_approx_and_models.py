@@ -116,3 +116,22 @@ def test_up_year_classifier_beats_chance_on_held_out_years(spark, sf001):
     majority = max(scored.label.mean(), 1 - scored.label.mean())
     assert accuracy >= majority - 0.1
     assert scored.probability.between(0, 1).all()
+
+
+def test_exact_quantiles_match_numpy_on_made_up_values(spark):
+    from tickwise.operators.profile import exact_quantiles
+    rng = np.random.default_rng(3)
+    # Made-up measures: heavy repeats, a single value, two values, negatives.
+    data = {"skewed": np.concatenate([np.zeros(700), rng.integers(1, 50, 300)]).astype(float),
+            "single": np.array([4.5]),
+            "pair": np.array([1.0, 2.0]),
+            "wide": rng.normal(0, 1000, 2000)}
+    rows = [(m, float(v)) for m, vs in data.items() for v in vs] + [("single", None)]
+    df = spark.createDataFrame(rows, "m string, value double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = {(r["m"], r["q"]): r["value"]
+           for r in exact_quantiles(df, "m", probs, buckets=7).collect()}
+    for m, vs in data.items():
+        for q in probs:
+            expected = float(np.percentile(vs, q * 100))
+            assert abs(got[(m, q)] - expected) <= 1e-9 * (1 + abs(vs).max())

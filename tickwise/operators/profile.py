@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -38,32 +38,91 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
             .where(F.col("row_count") > 1))
 
 
+def exact_quantiles(long_values: DataFrame, by: str, probs: list[float],
+                    buckets: int = 256) -> DataFrame:
+    """Exact quantiles per ``by``, linearly interpolated at position q * (n - 1).
+
+    Distributed selection, never one task per measure:
+
+    1. (by, value, count) pairs, combined map-side;
+    2. ``buckets`` - 1 cut points per measure from an approximate quantile
+       sketch (bounded memory) split each measure's values into slices of
+       about equal row counts; a value's slice is the number of cuts below
+       it, so slices are contiguous ranges of the ordering;
+    3. per-(by, slice) totals -- at most measures x buckets rows -- give
+       each slice its starting rank;
+    4. a running count inside each slice gives every distinct value its
+       rank interval [first, last];
+    5. the two order statistics around each target position are picked by
+       an equi-join on ``by`` with a rank-range condition against the
+       (measures x probabilities) target table.
+
+    Returns (by, q, value).
+    """
+    freq = (long_values.where(F.col("value").isNotNull())
+            .groupBy(by, "value").agg(F.count(F.lit(1)).alias("_c")))
+    fractions = [i / buckets for i in range(1, buckets)]
+    cuts = long_values.where(F.col("value").isNotNull()).groupBy(by).agg(
+        F.percentile_approx("value", fractions, 10000).alias("_cuts"))
+    sliced = (freq.join(cuts, by)
+              .withColumn("_slice", F.size(F.filter("_cuts", lambda b: b < F.col("value"))))
+              .drop("_cuts"))
+    totals = sliced.groupBy(by, "_slice").agg(F.sum("_c").alias("_total"))
+    before = F.sum("_total").over(
+        Window.partitionBy(by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select(by, "_slice", F.coalesce(before, F.lit(0)).alias("_offset"))
+    running = F.sum("_c").over(
+        Window.partitionBy(by, "_slice").orderBy("value")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranks = (sliced.withColumn("_run", running).join(offsets, [by, "_slice"])
+             .select(by, "value",
+                     (F.col("_offset") + F.col("_run") - F.col("_c")).alias("_first"),
+                     (F.col("_offset") + F.col("_run") - 1).alias("_last")))
+    n = freq.groupBy(by).agg(F.sum("_c").alias("_n"))
+    targets = (n.select(by, "_n", F.explode(F.array(*[F.lit(float(q)) for q in probs]))
+                        .alias("q"))
+               .withColumn("_pos", F.col("q") * (F.col("_n") - 1))
+               .withColumn("_lo", F.floor("_pos").cast("bigint"))
+               .withColumn("_hi", F.ceil("_pos").cast("bigint"))
+               .withColumn("_frac", F.col("_pos") - F.col("_lo")))
+    t, r = targets.alias("t"), ranks.alias("r")
+
+    def covers(k):
+        return (F.col(k) >= F.col("r._first")) & (F.col(k) <= F.col("r._last"))
+
+    hit = t.join(r, (F.col(f"t.{by}") == F.col(f"r.{by}")) & (covers("t._lo") | covers("t._hi")))
+    picked = hit.select(F.col(f"t.{by}").alias(by), "t.q", "t._frac",
+                        F.when(covers("t._lo"), F.col("r.value")).alias("_vlo"),
+                        F.when(covers("t._hi"), F.col("r.value")).alias("_vhi"))
+    lo_hi = picked.groupBy(by, "q").agg(F.max("_vlo").alias("lo"), F.max("_vhi").alias("hi"),
+                                        F.first("_frac").alias("frac"))
+    return lo_hi.select(by, "q", (F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("frac"))
+                        .alias("value"))
+
+
 def describe_columns(long_values: DataFrame, by: str = "column_name") -> DataFrame:
     """count, mean, sample std, min, linear-interpolated quartiles and max per ``by``.
 
     ``long_values`` holds (by, value) rows; NULL values are ignored.
-    Moments come from one aggregation over the rows.  Exact quartiles use
-    ``percentile`` with a frequency column over (value, count) pairs, so the
-    final task of a measure holds one entry per distinct value rather than
-    one per row.
+    Moments come from one aggregation over the rows; quartiles from the
+    distributed ``exact_quantiles``.
     """
     v = long_values.where(F.col("value").isNotNull())
     moments = (v.groupBy(by).agg(
         F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
         F.max("value").alias("max")))
-    freq = v.groupBy(by, "value").agg(F.count(F.lit(1)).alias("_freq"))
-    quart = (freq.groupBy(by).agg(
-        F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)),
-                     F.col("_freq")).alias("_q")))
+    q = exact_quantiles(v, by, [0.25, 0.5, 0.75])
+    quart = q.groupBy(by).agg(*[F.max(F.when(F.col("q") == p, F.col("value"))).alias(name)
+                               for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))])
     return (moments.join(quart, by)
             .select(by, F.col("count").cast("bigint").alias("count"),
                     F.col("mean").cast("double").alias("mean"),
                     F.when(F.col("count") >= 2, F.col("std")).cast("double").alias("std"),
                     F.col("min").cast("double").alias("min"),
-                    F.col("_q")[0].cast("double").alias("p25"),
-                    F.col("_q")[1].cast("double").alias("p50"),
-                    F.col("_q")[2].cast("double").alias("p75"),
+                    F.col("p25").cast("double").alias("p25"),
+                    F.col("p50").cast("double").alias("p50"),
+                    F.col("p75").cast("double").alias("p75"),
                     F.col("max").cast("double").alias("max")))
 
 
