@@ -79,8 +79,13 @@ def orphan_price_tickers(prices: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def _priced_listing_rows(prices: DataFrame, listings: DataFrame) -> DataFrame:
-    """Distinct listing rows whose ticker has at least one price row."""
-    return distinct_listings(listings).join(prices.select("ticker"), "ticker", "left_semi")
+    """Distinct listing rows whose ticker has at least one price row.
+
+    Prices shrink to their distinct tickers (combined map-side) before the
+    semi-join, so only one row per ticker and task is shuffled.
+    """
+    priced = prices.select("ticker").distinct()
+    return distinct_listings(listings).join(priced, "ticker", "left_semi")
 
 
 def company_cardinality(prices: DataFrame, listings: DataFrame) -> DataFrame:
@@ -168,11 +173,19 @@ def price_bar_anomalies(prices: DataFrame) -> DataFrame:
 def preview_prices(prices: DataFrame, n: int = 20) -> DataFrame:
     """The n smallest distinct price rows in ticker, date, close, ... order.
 
-    The ordered limit runs as a distributed top-n; ranks are numbered over
-    those n rows only.
+    Every ticker has at least one distinct row, so the n smallest distinct
+    rows belong to the n smallest tickers.  Those tickers come from a
+    distinct over one column (combined map-side) and a top-n; prices are
+    semi-joined to that list of at most n tickers (a broadcast of bounded
+    size), and only the remaining rows are deduplicated and ranked.
     """
     order = [F.col(c).asc_nulls_first() for c in
              ("ticker", "date", "close", "volume", "open", "adj_close", "low", "high")]
-    top = prices.select(*PRICE_COLUMNS).distinct().orderBy(*order).limit(n)
+    first_tickers = (prices.select("ticker").distinct()
+                     .orderBy(F.col("ticker").asc_nulls_first()).limit(n))
+    candidates = prices.join(F.broadcast(first_tickers), "ticker", "left_semi")
+    nulls = prices.where(F.col("ticker").isNull())
+    top = (candidates.unionByName(nulls).select(*PRICE_COLUMNS).distinct()
+           .orderBy(*order).limit(n))
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "ticker", "date", "open", "close", "adj_close", "low", "high", "volume")
