@@ -145,3 +145,35 @@ def growth_report_lines(report: DataFrame) -> DataFrame:
         .otherwise(F.concat(plain_number(F.col("pct_change")), F.lit("%"))),
         field("min_low"), field("max_high"), field("avg_volume"))
     return ranked.select("rank", line.alias("line"))
+
+
+def trading_calendar(prices: DataFrame) -> DataFrame:
+    """Every date with at least one stored bar, numbered from 0 in order.
+
+    One row per trading day (about 250 a year), so the numbering window and
+    the broadcasts of this table are bounded by the calendar, not the data.
+    """
+    days = prices.select("date").where(F.col("date").isNotNull()).distinct()
+    return days.select("date", (F.row_number().over(Window.orderBy("date")) - 1).alias("day"))
+
+
+def ticker_gaps(prices: DataFrame) -> DataFrame:
+    """Runs of trading days on which a ticker has no bar, inside its own span.
+
+    For consecutive stored dates of a ticker, the trading days strictly
+    between them form a gap: gap_start and gap_end are its first and last
+    missing trading day and missing_days their number.  The calendar is
+    every date on which any ticker traded.  The per-ticker window holds at
+    most one row per trading day.
+    """
+    cal = trading_calendar(prices)
+    own = prices.select("ticker", "date").distinct().join(F.broadcast(cal), "date")
+    w = Window.partitionBy("ticker").orderBy("day")
+    runs = (own.withColumn("_prev", F.lag("day").over(w))
+            .where(F.col("day") - F.col("_prev") > 1)
+            .select("ticker", (F.col("_prev") + 1).alias("_s"), (F.col("day") - 1).alias("_e")))
+    start = cal.select(F.col("day").alias("_s"), F.col("date").alias("gap_start"))
+    end = cal.select(F.col("day").alias("_e"), F.col("date").alias("gap_end"))
+    return (runs.join(F.broadcast(start), "_s").join(F.broadcast(end), "_e")
+            .select("ticker", "gap_start", "gap_end",
+                    (F.col("_e") - F.col("_s") + 1).cast("bigint").alias("missing_days")))

@@ -103,3 +103,28 @@ def sector_yearly_change(prices: DataFrame, listings: DataFrame) -> DataFrame:
     sums = group_year_endpoints(ticker_year_endpoints(rows, ["ticker", "sector"]), "sector")
     return sums.select("sector", "year",
                        change("sum_first_close", "sum_last_close", percent=False).alias("change"))
+
+
+def sector_drawdown(prices: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per known sector and year: the worst fall of the summed daily close
+    from its running peak within the year.
+
+    max_drawdown = min over the year's dates of sum_close / running peak - 1
+    (0 when the series never falls; NULL if the peak is 0).  trough_date is
+    the date of that minimum (earliest on ties) and peak_date the date of
+    the running peak at that moment (latest on ties).  Windows run per
+    (sector, year), so each holds at most one row per trading day.
+    """
+    from pyspark.sql import Window
+    daily = sector_daily_close(prices, listings).withColumn("year", year_of("date"))
+    w = (Window.partitionBy("sector", "year").orderBy("date")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    peak = F.max(F.struct(F.col("sum_close").alias("v"), F.col("date").alias("d"))).over(w)
+    dd = (daily.withColumn("_peak", peak)
+          .withColumn("_dd", F.try_divide(F.col("sum_close"), F.col("_peak.v")) - F.lit(1.0)))
+    worst = dd.groupBy("sector", "year").agg(
+        F.min(F.struct(F.col("_dd").alias("dd"), F.col("date").alias("trough"),
+                       F.col("_peak.d").alias("peak"))).alias("_w"))
+    return worst.select("sector", "year", F.col("_w.dd").alias("max_drawdown"),
+                        F.col("_w.peak").alias("peak_date"),
+                        F.col("_w.trough").alias("trough_date"))

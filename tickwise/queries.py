@@ -312,3 +312,13 @@ def sector_volume_trend_fit(spark, root):
 
 def up_year_classifier(spark, root):
     return models.up_year_classifier(_prices(spark, root), 2012)
+
+
+# Reports of this library beyond the three published jobs
+
+def sector_drawdown(spark, root):
+    return sectors.sector_drawdown(_prices(spark, root), _listings(spark, root))
+
+
+def ticker_gaps(spark, root):
+    return growth.ticker_gaps(_prices(spark, root))
