@@ -58,3 +58,9 @@ def round_to(c, digits: int = 0, rounding: str = "half_up") -> Column:
 def pct_label(year: int, value) -> Column:
     """'<year>: <value>%' with a plain integer value, e.g. '2018: -3%'."""
     return F.concat(F.lit(f"{year}: "), _col(value).cast("string"), F.lit("%"))
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    days = F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_from_unix_date(days)
