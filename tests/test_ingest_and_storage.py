@@ -110,3 +110,16 @@ def test_year_partitions_and_pruning(spark, sf001):
     assert spark.read.parquet(folder).count() == before
     assert spark.table("prices_by_year_test").count() == before
     assert spark.read.parquet(folder).columns[:8] == PRICE_COLUMNS
+
+
+def test_catalog_helpers_never_drop_managed_data(spark):
+    folder = tempfile.mkdtemp(prefix="tickwise-cat-")
+    df = spark.createDataFrame([(1, "a")], "k int, v string")
+    df.write.mode("overwrite").parquet(f"{folder}/t")
+    tables.external_table(spark, "ext_test_table", f"{folder}/t")
+    tables.register_view(df, "view_test")
+    assert spark.table("ext_test_table").count() == 1
+    tables.drop_tables(spark, ["ext_test_table", "view_test"])
+    assert not spark.catalog.tableExists("ext_test_table")
+    assert not spark.catalog.tableExists("view_test")
+    assert spark.read.parquet(f"{folder}/t").count() == 1

@@ -32,8 +32,8 @@ def partition_by_year(prices: DataFrame, path: str, min_year: int = 1998,
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     if table:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+        from tickwise.sources.tables import external_table
+        external_table(spark, table, path)
         spark.sql(f"MSCK REPAIR TABLE {table}")
 
 

@@ -61,14 +61,32 @@ def materialize_table(spark: SparkSession, df: DataFrame, name: str) -> DataFram
     return spark.table(name)
 
 
+def _unregister(spark: SparkSession, name: str) -> None:
+    """Forget a catalog entry without touching data: temporary views and
+    external tables only.  A managed table (whose drop would delete its
+    files) is refused."""
+    if spark.catalog.tableExists(name):
+        table = spark.catalog.getTable(name)
+        if table.isTemporary:
+            spark.catalog.dropTempView(name)
+            return
+        if (table.tableType or "").upper() == "MANAGED":
+            raise ValueError(f"{name} is a managed table; drop it explicitly if intended")
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def external_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
                    schema_ddl: str | None = None, options: dict | None = None) -> DataFrame:
-    """Make files queryable in place under a catalog name (no copy)."""
+    """Make files queryable in place under a catalog name (no copy).
+
+    An existing external table of that name is re-pointed; the files of
+    the old location are left alone.
+    """
     cols = f"({schema_ddl}) " if schema_ddl else ""
     opts = ""
     if options:
         opts = " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ")"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _unregister(spark, name)
     spark.sql(f"CREATE TABLE {name} {cols}USING {fmt}{opts} LOCATION '{path}'")
     return spark.table(name)
 
@@ -80,7 +98,9 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def drop_tables(spark: SparkSession, names) -> None:
-    """Drop catalog tables and temporary views so a rerun sees fresh data."""
+    """Unregister temporary views and external tables so a rerun sees fresh data.
+
+    Only catalog entries are removed; data files stay where they are.
+    """
     for name in names:
-        spark.catalog.dropTempView(name)
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        _unregister(spark, name)
