@@ -103,3 +103,14 @@ def test_growth_fraction_option(spark, sf001):
             for r in growth.top_growth(prices, percent=False).collect()}
     for t, v in pct.items():
         assert abs(frac[t] * 100 - v) <= 1e-9 * max(1.0, abs(v))
+
+
+def test_shuffle_sizing_follows_input(spark, sf001):
+    from tickwise.session import input_bytes, size_shuffles
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        size = input_bytes(spark, [table_path(sf001, "daily_prices")])
+        assert size == os.path.getsize(table_path(sf001, "daily_prices"))
+        assert size_shuffles(spark, [table_path(sf001, "daily_prices")], minimum=8) == 8
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -26,7 +26,7 @@ from tickwise.operators.cleaning import clean_listings, clean_prices
 from tickwise.operators.ingest import classify_lines, FIELD_NAMES
 from tickwise.plans import delivery, growth, sectors, trends
 from tickwise.schemas import PRICE_COLUMNS
-from tickwise.session import build_session
+from tickwise.session import build_session, size_shuffles
 from tickwise.sources import tables
 from tickwise.sources.partitioned import partition_by_year
 from tickwise.sources.reports import write_single_file, write_tsv
@@ -148,8 +148,14 @@ def main(argv=None) -> None:
     ap.add_argument("--pooled", action="store_true")
     ap.add_argument("--min-year", type=int, default=1998)
     ap.add_argument("--master")
+    ap.add_argument("--shuffle-partitions", type=int,
+                    help="fixed shuffle partition count (default: from the input size)")
     a = ap.parse_args(argv)
     spark = build_session(a.master)
+    if a.shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(a.shuffle_partitions))
+    else:
+        size_shuffles(spark, [p for p in (a.prices, a.listings, a.lines, a.updates) if p])
     if a.job == "top-growth":
         run_top_growth(spark, a.prices, a.out, a.start or 1998, a.end or 2018, a.k)
     elif a.job == "sector-trend":

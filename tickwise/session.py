@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Let Spark remove the checkpoint files it wrote once they are unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (feed dedupe, windowed counts) in RocksDB on local
     # disk, checkpointed to the stream's checkpoint folder, rather than on
     # the executor heap.
@@ -77,3 +79,34 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+# Target bytes of input per shuffle partition: adaptive execution merges
+# small partitions at run time but never splits large ones, so the initial
+# count must be high enough for the largest shuffle.
+BYTES_PER_PARTITION = 128 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, paths) -> int:
+    """Total size of the files under ``paths`` (file-system metadata only)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hpath.getFileSystem(conf)
+        if fs.exists(hpath):
+            total += fs.getContentSummary(hpath).getLength()
+    return total
+
+
+def size_shuffles(spark: SparkSession, paths, minimum: int = 8, maximum: int = 100_000) -> int:
+    """Set ``spark.sql.shuffle.partitions`` from the input size and return it.
+
+    About one partition per 128 MB of input, within [minimum, maximum];
+    partitions of read splits stay at ``spark.sql.files.maxPartitionBytes``.
+    """
+    n = max(minimum, min(maximum, -(-input_bytes(spark, paths) // BYTES_PER_PARTITION)))
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(BYTES_PER_PARTITION))
+    return n
