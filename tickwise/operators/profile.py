@@ -39,7 +39,7 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def exact_quantiles(long_values: DataFrame, by: str, probs: list[float],
-                    buckets: int = 256) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """Exact quantiles per ``by``, linearly interpolated at position q * (n - 1).
 
     Distributed selection, never one task per measure:
@@ -57,8 +57,14 @@ def exact_quantiles(long_values: DataFrame, by: str, probs: list[float],
        an equi-join on ``by`` with a rank-range condition against the
        (measures x probabilities) target table.
 
+    ``buckets`` defaults to twice the session's shuffle partitions (within
+    16..4096), so the slice count follows the size the session is tuned for.
+
     Returns (by, q, value).
     """
+    if buckets is None:
+        parts = int(long_values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = max(16, min(4096, 2 * parts))
     freq = (long_values.where(F.col("value").isNotNull())
             .groupBy(by, "value").agg(F.count(F.lit(1)).alias("_c")))
     fractions = [i / buckets for i in range(1, buckets)]
