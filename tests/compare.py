@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with DuckDB reference SQL."""
+"""Helpers to compare a Spark result with DuckDB result SQL."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ SQL_DIR = Path(__file__).resolve().parent.parent / "tickwise" / "plans" / "sql"
 TABLES = ("listings", "daily_prices", "bar_updates", "price_lines")
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
