@@ -123,3 +123,33 @@ def test_catalog_helpers_never_drop_managed_data(spark):
     assert not spark.catalog.tableExists("ext_test_table")
     assert not spark.catalog.tableExists("view_test")
     assert spark.read.parquet(f"{folder}/t").count() == 1
+
+
+def test_delivered_files_read_as_numbered_lines(spark):
+    from tickwise.jobs import run_ingest_lines
+    from tickwise.sources.lines import read_delivered_lines
+    folder = tempfile.mkdtemp(prefix="tickwise-files-")
+    os.makedirs(f"{folder}/eod")
+    # Made-up delivered files: one with CRLF endings, one retried copy without a final newline.
+    with open(f"{folder}/eod/px_1.csv", "w", newline="") as fh:
+        fh.write("ticker,open,close,adj_close,low,high,volume,date\r\n"
+                 "AAA,1,2,3,1,3,10,2018-07-16\r\nBBB,1,zz,3,1,3,10,2018-07-16\r\n")
+    with open(f"{folder}/eod/px_1.csv.retry", "w", newline="") as fh:
+        fh.write("ticker,open,close,adj_close,low,high,volume,date\nAAA,1,2,3,1,3,10,2018-07-16")
+    got = sorted(tuple(r) for r in read_delivered_lines(spark, folder, prefix=folder).collect())
+    assert got == [
+        ("eod/px_1.csv", 1, "ticker,open,close,adj_close,low,high,volume,date\r"),
+        ("eod/px_1.csv", 2, "AAA,1,2,3,1,3,10,2018-07-16\r"),
+        ("eod/px_1.csv", 3, "BBB,1,zz,3,1,3,10,2018-07-16\r"),
+        ("eod/px_1.csv.retry", 1, "ticker,open,close,adj_close,low,high,volume,date"),
+        ("eod/px_1.csv.retry", 2, "AAA,1,2,3,1,3,10,2018-07-16")]
+    out = tempfile.mkdtemp(prefix="tickwise-ingest-")
+    run_ingest_lines(spark, folder, out)
+    valid = spark.read.parquet(f"{out}/prices")
+    bad = spark.read.parquet(f"{out}/quarantine")
+    assert sorted((r["file"], r["line_no"]) for r in valid.collect()) == \
+        [("eod/px_1.csv", 2), ("eod/px_1.csv.retry", 2)]
+    assert [(r["line_no"], r["reason"]) for r in bad.collect()] == [(3, "bad_number")]
+    # A rerun over the same files gives the same tables.
+    run_ingest_lines(spark, folder, out)
+    assert spark.read.parquet(f"{out}/prices").count() == 2

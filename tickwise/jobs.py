@@ -28,6 +28,7 @@ from tickwise.plans import delivery, growth, sectors, trends
 from tickwise.schemas import PRICE_COLUMNS
 from tickwise.session import build_session, size_shuffles
 from tickwise.sources import tables
+from tickwise.sources.lines import read_delivered_lines
 from tickwise.sources.partitioned import partition_by_year
 from tickwise.sources.reports import write_single_file, write_tsv
 
@@ -45,7 +46,10 @@ def _read_listings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("file", "line_no", "line")
+    """Stored (file, line_no, line) Parquet, or a folder of delivered CSV files."""
+    if path.endswith(".parquet"):
+        return spark.read.parquet(path).select("file", "line_no", "line")
+    return read_delivered_lines(spark, path, prefix=path)
 
 
 def conflicting_keys(prices: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators.ingest import classify_lines, FIELD_NAMES
+from tickwise.sources.lines import number_lines
 from tickwise.sources.sinks import write_epoch
 
 
@@ -13,24 +14,14 @@ def read_landed_lines(spark: SparkSession, landing: str, prefix: str | None = No
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed text files as a stream of (file, line_no, line).
 
-    Each file is read whole (one task per file, as a delivery is a unit),
-    split on newlines and numbered from 1; a final newline does not start
-    another line.  ``file`` is the path relative to ``prefix`` when given.
+    Each file is read whole (one task per file, as a delivery is a unit)
+    and numbered like ``tickwise.sources.lines.number_lines``.
     """
     reader = spark.readStream.format("text").option("wholetext", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.load(landing).select(F.col("_metadata.file_path").alias("path"), "value")
-    path = F.col("path")
-    if prefix:
-        base = prefix.rstrip("/") + "/"
-        path = F.regexp_replace(path, r"^(file:)?(/*)", "/")
-        path = F.when(path.startswith(base), F.substring(path, len(base) + 1, 1 << 20)) \
-            .otherwise(path)
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    return (raw.select(path.alias("file"),
-                       F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-            .select("file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))
+    return number_lines(raw, prefix)
 
 
 def start_price_line_ingest(spark: SparkSession, landing: str, valid_sink: str,
