@@ -84,7 +84,8 @@ def test_listings_csv_round_trip(spark):
 
 def test_tsv_and_single_file_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="tickwise-tsv-")
-    df = spark.createDataFrame([("b", 2, None), ("a", 1, 1.5)], "k string, n int, x double")
+    df = spark.createDataFrame([("b", 2, None), ("a", 1, 1.5), ("c", 3, 26220750.07)],
+                               "k string, n int, x double")
     reports.write_tsv(df, f"{folder}/tsv")
     back = spark.read.option("sep", "\t").schema("k string, n int, x double").csv(f"{folder}/tsv")
     assert sorted(back.collect()) == sorted(df.collect())
@@ -92,7 +93,7 @@ def test_tsv_and_single_file_round_trip(spark):
     parts = [p for p in os.listdir(f"{folder}/one") if p.startswith("part-")]
     assert len(parts) == 1
     with open(os.path.join(folder, "one", parts[0])) as fh:
-        assert fh.read().splitlines() == ["a\t1\t1.5", "b\t2\t"]
+        assert fh.read().splitlines() == ["a\t1\t1.5", "b\t2\t", "c\t3\t26220750.07"]
 
 
 def test_year_partitions_and_pruning(spark, sf001):
