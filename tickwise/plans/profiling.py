@@ -20,10 +20,19 @@ def _union(frames):
 
 
 def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
-    """Row and column counts of each table and of prices joined to listings."""
+    """Row and column counts of each table and of prices joined to listings.
+
+    The joined count is never materialised: rows per ticker on each side
+    (prices as stored, distinct listing rows) are multiplied and summed,
+    so only one row per ticker and task is shuffled.
+    """
     frames = [table_shape(df, name) for name, df in tables.items()]
-    joined = tables["daily_prices"].join(tables["listings"].distinct(), "ticker")
-    frames.append(joined.agg(F.count(F.lit(1)).alias("row_count")).select(
+    per_price = tables["daily_prices"].groupBy("ticker").agg(F.count(F.lit(1)).alias("_p"))
+    per_listing = (tables["listings"].distinct().groupBy("ticker")
+                   .agg(F.count(F.lit(1)).alias("_l")))
+    joined = per_price.join(per_listing, "ticker")
+    frames.append(joined.agg(F.coalesce(F.sum(F.col("_p") * F.col("_l")), F.lit(0))
+                             .cast("bigint").alias("row_count")).select(
         F.lit("prices_with_listings").alias("table_name"), "row_count",
         F.lit(12).cast("int").alias("column_count")))
     return _union(frames)
@@ -43,8 +52,17 @@ def listings_missing_class(listings: DataFrame) -> DataFrame:
 
 
 def duplicate_price_keys(prices: DataFrame) -> DataFrame:
-    """Ticker-days stored more than once, telling copies from restatements."""
-    return (duplicate_keys(prices.select(*PRICE_COLUMNS), ["ticker", "date"])
+    """Ticker-days stored more than once, telling copies from restatements.
+
+    Keys are counted on two columns first (combined map-side); only the
+    rows of keys that occur more than once -- a small share of the table --
+    are then compared as whole rows.
+    """
+    rows = prices.select(*PRICE_COLUMNS)
+    repeated = (rows.groupBy("ticker", "date").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select("ticker", "date"))
+    subset = rows.join(repeated, ["ticker", "date"], "left_semi")
+    return (duplicate_keys(subset, ["ticker", "date"])
             .select("ticker", "date", "row_count", "distinct_rows",
                     (F.col("distinct_rows") > 1).alias("conflicting")))
 
