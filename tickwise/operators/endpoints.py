@@ -87,23 +87,33 @@ def group_trend(rows: DataFrame, group: str, digits: int | None = 2,
                 percent: bool = True) -> DataFrame:
     """Per (group, year): total volume, rounded percent change, mean daily close.
 
-    Two aggregations read the same joined rows: per (group, ticker, year)
-    endpoints rolled up to the group, and per (group, date) sums rolled up
-    to the year.  Both shrink the data map-side before shuffling, and the
-    final join is between two per-(group, year) tables.
+    One GROUPING SETS aggregation over the joined rows computes both the
+    per-(group, ticker, year) endpoints and the per-(group, date) summed
+    closes; a second, small aggregation rolls both up to (group, year).
+    The cleaned rows thus have a single consumer -- no branch recomputes
+    them -- and both levels shrink map-side before shuffling.
     """
     rows = rows.withColumn("year", year_of("date"))
-    per_ticker = (rows.groupBy(group, "ticker", "year")
-                  .agg(F.min_by("close", "date").alias("first_close"),
-                       F.max_by("close", "date").alias("last_close"),
-                       F.sum("volume").alias("volume")))
-    per_group = (per_ticker.groupBy(group, "year")
-                 .agg(F.sum("volume").alias("total_volume"),
-                      F.sum("first_close").alias("sum_first"),
-                      F.sum("last_close").alias("sum_last")))
-    daily = avg_daily_close(daily_group_close(rows, group), group)
+    # grouping_id bits follow (group, ticker, year, date); 1 marks an
+    # aggregated-away column.
+    per_ticker_year, per_date = 0b0001, 0b0110
+    sets = (rows.groupingSets([[group, "ticker", "year"], [group, "date"]],
+                              group, "ticker", "year", "date")
+            .agg(F.grouping_id().alias("_gid"),
+                 F.min_by("close", "date").alias("_first"),
+                 F.max_by("close", "date").alias("_last"),
+                 F.sum("volume").alias("_volume"),
+                 F.sum("close").alias("_day_close")))
+    is_ticker = F.col("_gid") == per_ticker_year
+    is_date = F.col("_gid") == per_date
+    out = (sets.withColumn("_year", F.coalesce(F.col("year"), year_of("date")))
+           .groupBy(group, "_year")
+           .agg(F.sum(F.when(is_ticker, F.col("_volume"))).alias("total_volume"),
+                F.sum(F.when(is_ticker, F.col("_first"))).alias("sum_first"),
+                F.sum(F.when(is_ticker, F.col("_last"))).alias("sum_last"),
+                F.avg(F.when(is_date, F.col("_day_close"))).alias("avg_daily_close")))
     pct = change("sum_first", "sum_last", percent)
     if digits is not None:
         pct = round_half_up(pct, digits)
-    return (per_group.join(daily, [group, "year"])
-            .select(group, "year", "total_volume", pct.alias("pct_change"), "avg_daily_close"))
+    return out.select(group, F.col("_year").alias("year"), "total_volume",
+                      pct.alias("pct_change"), "avg_daily_close")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.session import checkpoint_dir
+
 
 def table_shape(df: DataFrame, name: str) -> DataFrame:
     """One row: table_name, row_count (repeats included), column_count."""
@@ -38,17 +40,31 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
             .where(F.col("row_count") > 1))
 
 
+def value_counts(long_values: DataFrame, by: str) -> DataFrame:
+    """(by, value, _c): how often each non-NULL value occurs, combined map-side.
+
+    The table feeds several branches that prune it differently, so it is
+    written once to the checkpoint folder (which also cuts its lineage)
+    instead of being recomputed from the raw rows in every branch.
+    """
+    checkpoint_dir(long_values.sparkSession)
+    return (long_values.where(F.col("value").isNotNull())
+            .groupBy(by, "value").agg(F.count(F.lit(1)).alias("_c"))
+            .checkpoint(eager=True))
+
+
 def exact_quantiles(long_values: DataFrame, by: str, probs: list[float],
-                    buckets: int | None = None) -> DataFrame:
+                    buckets: int | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Exact quantiles per ``by``, linearly interpolated at position q * (n - 1).
 
     Distributed selection, never one task per measure:
 
     1. (by, value, count) pairs, combined map-side;
     2. ``buckets`` - 1 cut points per measure from an approximate quantile
-       sketch (bounded memory) split each measure's values into slices of
-       about equal row counts; a value's slice is the number of cuts below
-       it, so slices are contiguous ranges of the ordering;
+       sketch (bounded memory) over the distinct values split each measure
+       into slices holding about equally many distinct values; a value's
+       slice is the number of cuts below it, so slices are contiguous
+       ranges of the ordering;
     3. per-(by, slice) totals -- at most measures x buckets rows -- give
        each slice its starting rank;
     4. a running count inside each slice gives every distinct value its
@@ -59,17 +75,18 @@ def exact_quantiles(long_values: DataFrame, by: str, probs: list[float],
 
     ``buckets`` defaults to twice the session's shuffle partitions (within
     16..4096), so the slice count follows the size the session is tuned for.
+    ``counts`` may pass ``value_counts(long_values, by)`` computed already.
 
     Returns (by, q, value).
     """
     if buckets is None:
         parts = int(long_values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         buckets = max(16, min(4096, 2 * parts))
-    freq = (long_values.where(F.col("value").isNotNull())
-            .groupBy(by, "value").agg(F.count(F.lit(1)).alias("_c")))
+    freq = counts if counts is not None else value_counts(long_values, by)
     fractions = [i / buckets for i in range(1, buckets)]
-    cuts = long_values.where(F.col("value").isNotNull()).groupBy(by).agg(
-        F.percentile_approx("value", fractions, 10000).alias("_cuts"))
+    # Cut points over the distinct values: those are the rows the per-slice
+    # windows hold, and there are at most as many of them as rows.
+    cuts = freq.groupBy(by).agg(F.percentile_approx("value", fractions, 10000).alias("_cuts"))
     sliced = (freq.join(cuts, by)
               .withColumn("_slice", F.size(F.filter("_cuts", lambda b: b < F.col("value"))))
               .drop("_cuts"))
@@ -109,22 +126,27 @@ def exact_quantiles(long_values: DataFrame, by: str, probs: list[float],
 def describe_columns(long_values: DataFrame, by: str = "column_name") -> DataFrame:
     """count, mean, sample std, min, linear-interpolated quartiles and max per ``by``.
 
-    ``long_values`` holds (by, value) rows; NULL values are ignored.
-    Moments come from one aggregation over the rows; quartiles from the
-    distributed ``exact_quantiles``.
+    ``long_values`` holds (by, value) rows; NULL values are ignored.  The
+    rows are aggregated once, into value counts; everything else reads
+    that (much smaller) table: count, min, max and mean directly, the
+    sample deviation by a second, numerically stable pass over the squared
+    deviations from the mean, and the quartiles by ``exact_quantiles``.
     """
-    v = long_values.where(F.col("value").isNotNull())
-    moments = (v.groupBy(by).agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.max("value").alias("max")))
-    q = exact_quantiles(v, by, [0.25, 0.5, 0.75])
+    freq = value_counts(long_values, by)
+    first = freq.groupBy(by).agg(
+        F.sum("_c").alias("count"), F.min("value").alias("min"), F.max("value").alias("max"),
+        (F.sum(F.col("_c") * F.col("value")) / F.sum("_c")).alias("mean"))
+    spread = (freq.join(first.select(by, F.col("mean").alias("_m")), by)
+              .groupBy(by).agg(F.sum(F.col("_c") * (F.col("value") - F.col("_m"))
+                                     * (F.col("value") - F.col("_m"))).alias("_ss")))
+    q = exact_quantiles(long_values, by, [0.25, 0.5, 0.75], counts=freq)
     quart = q.groupBy(by).agg(*[F.max(F.when(F.col("q") == p, F.col("value"))).alias(name)
                                for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))])
-    return (moments.join(quart, by)
+    std = F.when(F.col("count") >= 2, F.sqrt(F.col("_ss") / (F.col("count") - 1)))
+    return (first.join(spread, by).join(quart, by)
             .select(by, F.col("count").cast("bigint").alias("count"),
                     F.col("mean").cast("double").alias("mean"),
-                    F.when(F.col("count") >= 2, F.col("std")).cast("double").alias("std"),
+                    std.cast("double").alias("std"),
                     F.col("min").cast("double").alias("min"),
                     F.col("p25").cast("double").alias("p25"),
                     F.col("p50").cast("double").alias("p50"),

@@ -9,6 +9,7 @@ from tickwise.functions.columns import change, year_of, year_range_filter
 from tickwise.functions.formatting import plain_number
 from tickwise.operators.cleaning import clean_prices
 from tickwise.operators.endpoints import ticker_year_endpoints
+from tickwise.session import checkpoint_dir
 
 
 def range_summary(prices: DataFrame, start: int, end: int) -> DataFrame:
@@ -154,7 +155,10 @@ def trading_calendar(prices: DataFrame) -> DataFrame:
     the broadcasts of this table are bounded by the calendar, not the data.
     """
     days = prices.select("date").where(F.col("date").isNotNull()).distinct()
-    return days.select("date", (F.row_number().over(Window.orderBy("date")) - 1).alias("day"))
+    checkpoint_dir(prices.sparkSession)
+    # Checkpointed: the calendar is read by several joins of one report.
+    return (days.select("date", (F.row_number().over(Window.orderBy("date")) - 1).alias("day"))
+            .checkpoint(eager=True))
 
 
 def ticker_gaps(prices: DataFrame) -> DataFrame:
