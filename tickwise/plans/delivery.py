@@ -47,3 +47,27 @@ def reconcile_lines_with_history(history: DataFrame, lines: DataFrame) -> DataFr
     return j.select(h.ticker, h.date, h.close.alias("history_close"),
                     d.close.alias("delivered_close"),
                     (d.close - h.close).alias("close_diff"), same.alias("same_bar"))
+
+
+def feed_completeness(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per trading day of the feed: tickers in the feed, in the stored
+    history, in both, and in only one of them.
+
+    Both sides shrink to distinct (date, ticker) pairs (combined map-side);
+    history is restricted to the feed's days by a semi-join on the feed's
+    distinct dates (a table bounded by the calendar) before the full outer
+    join on (date, ticker).
+    """
+    feed = updates.select("date", "ticker").distinct()
+    days = feed.select("date").distinct()
+    stored = (history.select("date", "ticker").distinct()
+              .join(F.broadcast(days), "date", "left_semi"))
+    both = (feed.withColumn("_f", F.lit(True))
+            .join(stored.withColumn("_h", F.lit(True)), ["date", "ticker"], "full_outer"))
+    in_feed, in_hist = F.col("_f").isNotNull(), F.col("_h").isNotNull()
+    return both.groupBy("date").agg(
+        F.count_if(in_feed).alias("feed_tickers"),
+        F.count_if(in_hist).alias("history_tickers"),
+        F.count_if(in_feed & in_hist).alias("both"),
+        F.count_if(in_feed & ~in_hist).alias("feed_only"),
+        F.count_if(in_hist & ~in_feed).alias("history_only"))

@@ -128,3 +128,25 @@ def sector_drawdown(prices: DataFrame, listings: DataFrame) -> DataFrame:
     return worst.select("sector", "year", F.col("_w.dd").alias("max_drawdown"),
                         F.col("_w.peak").alias("peak_date"),
                         F.col("_w.trough").alias("trough_date"))
+
+
+def sector_rotation(prices: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per year, each known sector's rank by yearly change and its move.
+
+    rank is 1 for the sector whose summed closes rose most that year (ties
+    share a rank, NULL changes rank last); rank_change is last year's rank
+    minus this year's (positive = climbed), NULL when the sector had no row
+    the calendar year before.  The windows run per year (one row per
+    sector) and per sector (one row per year).
+    """
+    from pyspark.sql import Window
+    changes = sector_yearly_change(prices, listings)
+    by_year = Window.partitionBy("year").orderBy(F.col("change").desc_nulls_last())
+    ranked = changes.withColumn("rank", F.rank().over(by_year).cast("int"))
+    by_sector = Window.partitionBy("sector").orderBy("year")
+    prev_year = F.lag("year").over(by_sector)
+    prev_rank = F.lag("rank").over(by_sector)
+    return ranked.select(
+        "sector", "year", "change", "rank",
+        F.when(prev_year == F.col("year") - 1, prev_rank - F.col("rank")).cast("int")
+        .alias("rank_change"))

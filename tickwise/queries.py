@@ -322,3 +322,11 @@ def sector_drawdown(spark, root):
 
 def ticker_gaps(spark, root):
     return growth.ticker_gaps(_prices(spark, root))
+
+
+def feed_completeness(spark, root):
+    return delivery.feed_completeness(_prices(spark, root), _updates(spark, root))
+
+
+def sector_rotation(spark, root):
+    return sectors.sector_rotation(_prices(spark, root), _listings(spark, root))
