@@ -114,3 +114,32 @@ def test_shuffle_sizing_follows_input(spark, sf001):
         assert size_shuffles(spark, [table_path(sf001, "daily_prices")], minimum=8) == 8
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_every_cli_job_writes_its_output(spark, sf001):
+    out = tempfile.mkdtemp(prefix="tickwise-cli-")
+    prices, listings = table_path(sf001, "daily_prices"), table_path(sf001, "listings")
+    lines, updates = table_path(sf001, "price_lines"), table_path(sf001, "bar_updates")
+    jobs.main(["same-trend-pairs", "--prices", prices, "--listings", listings,
+               "--out", f"{out}/pairs", "--shuffle-partitions", "8"])
+    pair_lines = _part_lines(f"{out}/pairs/report")
+    assert pair_lines == sorted(pair_lines, key=lambda s: (s.split("\t")[0], s.split("\t")[2]))
+    assert len(pair_lines) == queries.same_trend_pairs(spark, sf001).count()
+    jobs.main(["merge-lines", "--prices", prices, "--lines", lines, "--out", f"{out}/ml",
+               "--shuffle-partitions", "8"])
+    assert spark.read.parquet(f"{out}/ml/prices").count() == \
+        queries.merge_price_lines(spark, sf001).count()
+    assert spark.read.parquet(f"{out}/ml/delivery/quarantine").count() == \
+        queries.rejected_price_lines(spark, sf001).count()
+    jobs.main(["merge-feed", "--prices", prices, "--updates", updates, "--out", f"{out}/mf",
+               "--shuffle-partitions", "8"])
+    assert spark.read.parquet(f"{out}/mf/prices").count() == \
+        queries.merge_bar_updates(spark, sf001).count()
+    jobs.main(["clean-listings", "--listings", listings, "--out", f"{out}/cl",
+               "--shuffle-partitions", "8"])
+    assert spark.read.parquet(f"{out}/cl").count() == queries.clean_listings(spark, sf001).count()
+    jobs.main(["partition-prices", "--prices", prices, "--out", f"{out}/py",
+               "--shuffle-partitions", "8"])
+    assert spark.read.parquet(f"{out}/py").count() == \
+        queries.partition_prices_by_year(spark, sf001).count()
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
