@@ -45,3 +45,22 @@ def test_results_ignore_partition_count(spark, sf001):
     assert len(a) == len(b)
     for x, y in zip(a, b):
         assert x[:4] == y[:4] and abs(x[4] - y[4]) <= 1e-9 * abs(x[4])
+
+
+def _final_plan(df) -> str:
+    df.write.format("noop").mode("overwrite").save()
+    return _plan(df).split("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize("name", ["sector_trend", "exchange_year_trend", "industry_trend",
+                                  "company_yearly_change", "sector_yearly_change",
+                                  "ticker_year_bars", "boundary_rows"])
+def test_reports_clean_prices_once(spark, sf001, name):
+    plan = _final_plan(getattr(queries, name)(spark, sf001))
+    assert plan.count("daily_prices.parquet") == 1
+
+
+def test_pair_join_reads_checkpointed_trends(spark, sf001):
+    plan = _final_plan(queries.same_trend_pairs(spark, sf001))
+    assert "daily_prices.parquet" not in plan
+    assert "ExistingRDD" in plan or "LogicalRDD" in plan or "Scan" in plan

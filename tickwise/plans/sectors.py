@@ -150,3 +150,28 @@ def sector_rotation(prices: DataFrame, listings: DataFrame) -> DataFrame:
         "sector", "year", "change", "rank",
         F.when(prev_year == F.col("year") - 1, prev_rank - F.col("rank")).cast("int")
         .alias("rank_change"))
+
+
+def exchange_listing_flows(prices: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per exchange and year: tickers active, tickers whose first stored bar
+    falls in the year (new listings) and tickers whose last stored bar does
+    (delistings; NULL in the table's final year, which is still open).
+
+    Only dates matter, so the prices shrink to distinct (ticker, year)
+    pairs; a per-ticker window (one row per year) marks first and last
+    years, and the table's final year is a scalar subquery.
+    """
+    from pyspark.sql import Window
+    ty = prices.select("ticker", year_of("date").alias("year")).where(
+        F.col("year").isNotNull()).distinct()
+    w = Window.partitionBy("ticker")
+    flagged = (ty.withColumn("_first", F.col("year") == F.min("year").over(w))
+               .withColumn("_last", F.col("year") == F.max("year").over(w)))
+    final_year = ty.agg(F.max("year")).scalar()
+    dim = distinct_listings(listings).select("ticker", "exchange")
+    return (flagged.join(dim, "ticker").groupBy("exchange", "year")
+            .agg(F.count(F.lit(1)).alias("active"),
+                 F.count_if("_first").alias("first_bars"),
+                 F.count_if("_last").alias("_last_bars"))
+            .select("exchange", "year", "active", "first_bars",
+                    F.when(F.col("year") < final_year, F.col("_last_bars")).alias("last_bars")))

@@ -330,3 +330,7 @@ def feed_completeness(spark, root):
 
 def sector_rotation(spark, root):
     return sectors.sector_rotation(_prices(spark, root), _listings(spark, root))
+
+
+def exchange_listing_flows(spark, root):
+    return sectors.exchange_listing_flows(_prices(spark, root), _listings(spark, root))
