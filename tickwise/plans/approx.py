@@ -12,8 +12,10 @@ from tickwise.operators.cleaning import priced_listings
 # group holds few distinct tickers the sketch keeps exact coupons, so small
 # counts come back exact.
 HLL_LG_K = 16
-# Rank accuracy of the quantile sketch: rank error at most n / accuracy.
-QUANTILE_ACCURACY = 10000
+# Rank accuracy of the quantile sketch: rank error at most n / accuracy, a
+# tenth of the 1% the report promises; the sketch per group and task stays
+# around ten thousand entries.
+QUANTILE_ACCURACY = 1000
 
 
 def approx_sector_year_tickers(prices: DataFrame, listings: DataFrame) -> DataFrame:
