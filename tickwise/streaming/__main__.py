@@ -3,12 +3,14 @@
     python -m tickwise.streaming final-bars --landing L --sink S --checkpoint C
     python -m tickwise.streaming sector-volume --landing L --listings T --bars B --sink S \
         --checkpoint C
-    python -m tickwise.streaming distinct-updates --landing L --sink S --checkpoint C [--late-sink S2]
-    python -m tickwise.streaming update-activity --landing L --sink S --checkpoint C [--lateness "2 days"]
+    python -m tickwise.streaming distinct-updates --landing L --sink S --checkpoint C \
+        [--late-sink S2]
+    python -m tickwise.streaming update-activity --landing L --sink S --checkpoint C \
+        [--lateness "2 days"]
     python -m tickwise.streaming merge-feed --landing L --history H --checkpoint C [--seed P]
     python -m tickwise.streaming ingest-lines --landing L --sink S --quarantine Q --checkpoint C
 
-By default a job processes what has landed and stops; ``--every 30s`` keeps
+By default a job processes what has landed and stops; ``--every "30 seconds"`` keeps
 it running with that trigger interval.  Restarting with the same checkpoint
 continues where the previous run stopped.
 """
