@@ -154,3 +154,35 @@ def test_delivered_files_read_as_numbered_lines(spark):
     # A rerun over the same files gives the same tables.
     run_ingest_lines(spark, folder, out)
     assert spark.read.parquet(f"{out}/prices").count() == 2
+
+
+def test_replayed_micro_batch_reuses_its_pending_merge(spark, monkeypatch):
+    import datetime as dt
+    from tickwise.sources import sinks
+    sink = tempfile.mkdtemp(prefix="tickwise-sink-") + "/s"
+    d = dt.date(2018, 7, 2)
+    first = spark.createDataFrame([("AAA", d, 1.0), ("BBB", d, 2.0)],
+                                  "k string, date date, v double")
+    sinks.rewrite_partitions(spark, sink, first, "date", lambda old, new: new, epoch_id=0)
+
+    def keep_newest(old, new):
+        return old.join(new.select("k"), "k", "left_anti").unionByName(new)
+
+    real = sinks._overwrite_partitions
+    calls = []
+
+    def stop_once(merged, path, col):
+        calls.append(1)
+        if len(calls) == 1:
+            raise RuntimeError("stopped inside the overwrite")
+        real(merged, path, col)
+
+    monkeypatch.setattr(sinks, "_overwrite_partitions", stop_once)
+    update = spark.createDataFrame([("AAA", d, 9.0)], "k string, date date, v double")
+    with pytest.raises(RuntimeError):
+        sinks.rewrite_partitions(spark, sink, update, "date", keep_newest, epoch_id=1)
+    # The replay of epoch 1 finds the complete pending merge and applies it.
+    sinks.rewrite_partitions(spark, sink, update, "date", keep_newest, epoch_id=1)
+    got = sorted((r["k"], r["v"]) for r in spark.read.parquet(sink).collect())
+    assert got == [("AAA", 9.0), ("BBB", 2.0)]
+    assert not os.path.exists(f"{sink}/_pending/epoch=1")
