@@ -186,3 +186,30 @@ def test_replayed_micro_batch_reuses_its_pending_merge(spark, monkeypatch):
     got = sorted((r["k"], r["v"]) for r in spark.read.parquet(sink).collect())
     assert got == [("AAA", 9.0), ("BBB", 2.0)]
     assert not os.path.exists(f"{sink}/_pending/epoch=1")
+
+
+def test_line_numbers_across_many_blocks(spark):
+    from tickwise.sources.lines import read_delivered_lines
+    folder = tempfile.mkdtemp(prefix="tickwise-blocks-")
+    # Made-up delivered files, large enough to be split into many small blocks.
+    texts = {
+        "big.csv": "".join(f"T{i},1,2,3,1,3,{i},2018-07-16\r\n" for i in range(500)) + "\n\nend",
+        "small.csv": "ticker,open,close,adj_close,low,high,volume,date\n\nA,1,1,1,1,1,1,2018-07-16\n",
+    }
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write(text)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes",
+                                             "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        got = sorted(tuple(r) for r in read_delivered_lines(spark, folder, prefix=folder).collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    expected = []
+    for name, text in texts.items():
+        body = text[:-1] if text.endswith("\n") else text
+        expected += [(name, i + 1, line) for i, line in enumerate(body.split("\n"))]
+    assert got == sorted(expected)

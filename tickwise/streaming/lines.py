@@ -6,22 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators.ingest import classify_lines, FIELD_NAMES
-from tickwise.sources.lines import number_lines
+from tickwise.sources.lines import number_lines, text_lines
 from tickwise.sources.sinks import write_epoch
 
 
-def read_landed_lines(spark: SparkSession, landing: str, prefix: str | None = None,
+def read_landed_lines(spark: SparkSession, landing: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed text files as a stream of (file, line_no, line).
+    """Landed text files as a stream of (path, block, line) rows.
 
-    Each file is read whole (one task per file, as a delivery is a unit)
-    and numbered like ``tickwise.sources.lines.number_lines``.
+    Files are read as splittable text; lines are numbered per micro-batch
+    (a landed file always falls whole into one micro-batch) by
+    ``tickwise.sources.lines.number_lines``.
     """
-    reader = spark.readStream.format("text").option("wholetext", True)
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.load(landing).select(F.col("_metadata.file_path").alias("path"), "value")
-    return number_lines(raw, prefix)
+    return text_lines(reader.load(landing))
 
 
 def start_price_line_ingest(spark: SparkSession, landing: str, valid_sink: str,
@@ -34,10 +34,10 @@ def start_price_line_ingest(spark: SparkSession, landing: str, valid_sink: str,
     own epoch folder in both sinks, so a replayed batch replaces its own
     output instead of adding to it.
     """
-    lines = read_landed_lines(spark, landing, prefix, max_files_per_trigger)
+    lines = read_landed_lines(spark, landing, max_files_per_trigger)
 
     def handle(batch: DataFrame, epoch_id: int):
-        c = classify_lines(batch).persist()
+        c = classify_lines(number_lines(batch, prefix)).persist()
         write_epoch(c.where(F.col("reason").isNull()).select("file", "line_no", *FIELD_NAMES),
                     valid_sink, epoch_id)
         write_epoch(c.where(F.col("reason").isNotNull())
