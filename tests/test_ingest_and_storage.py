@@ -204,7 +204,8 @@ def test_line_numbers_across_many_blocks(spark):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
     spark.conf.set("spark.sql.files.openCostInBytes", "0")
     try:
-        got = sorted(tuple(r) for r in read_delivered_lines(spark, folder, prefix=folder).collect())
+        rows = read_delivered_lines(spark, folder, prefix=folder).collect()
+        got = sorted(tuple(r) for r in rows)
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
