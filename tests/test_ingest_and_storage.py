@@ -194,7 +194,8 @@ def test_line_numbers_across_many_blocks(spark):
     # Made-up delivered files, large enough to be split into many small blocks.
     texts = {
         "big.csv": "".join(f"T{i},1,2,3,1,3,{i},2018-07-16\r\n" for i in range(500)) + "\n\nend",
-        "small.csv": "ticker,open,close,adj_close,low,high,volume,date\n\nA,1,1,1,1,1,1,2018-07-16\n",
+        "small.csv": ("ticker,open,close,adj_close,low,high,volume,date\n\n"
+                      "A,1,1,1,1,1,1,2018-07-16\n"),
     }
     for name, text in texts.items():
         with open(os.path.join(folder, name), "w", newline="") as fh:
