@@ -56,4 +56,5 @@ def heavy_update_tickers(updates: DataFrame, min_share: float = 0.01) -> DataFra
     per_ticker = per_update.groupBy("ticker").agg(F.count(F.lit(1)).alias("updates"))
     total = per_update.select("update_id").distinct().agg(F.count(F.lit(1))).scalar()
     return (per_ticker.where(F.col("updates") >= F.lit(min_share) * total)
-            .select("ticker", "updates", (F.col("updates") / total).alias("share")))
+            .select("ticker", "updates",
+                    F.try_divide(F.col("updates"), total).cast("double").alias("share")))
