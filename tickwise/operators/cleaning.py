@@ -18,26 +18,29 @@ def clean_prices(prices: DataFrame, start: int | None = None,
     A key whose stored rows are all identical keeps one copy; a key with two
     different rows (a restatement) is left out entirely.  Both are decided in
     one hash aggregation keyed by (ticker, date): per value column the
-    minimum, maximum and non-NULL count, so the rows of a key are identical
-    exactly when every column has min == max and is NULL in all rows or in
-    none.  The aggregate combines map-side, so repeated copies of a key never
-    travel through the shuffle, and (ticker, date) keys are small by nature,
-    so a ticker holding much of the table does not make one task hot.
+    minimum and maximum, plus the minimum and maximum of a per-row bit mask
+    of NULL columns.  The rows of a key are identical exactly when the mask
+    is the same in all of them and every column's minimum equals its
+    maximum (NULL-safe).  The aggregate combines map-side, so repeated
+    copies of a key never travel through the shuffle, and (ticker, date)
+    keys are small by nature, so a ticker holding much of the table does
+    not make one task hot.
 
     ``start``/``end`` restrict to an inclusive year range before the
     aggregate; the date predicate is pushed into the Parquet scan.
     """
     if start is not None:
         prices = prices.where(year_range_filter(start, end))
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    mask = reduce(lambda a, b: a + b, [
+        F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0))
+        for i, c in enumerate(BAR_VALUES)])
+    aggs = [F.min(mask).alias("_mask_lo"), F.max(mask).alias("_mask_hi")]
     for c in BAR_VALUES:
-        aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"),
-                 F.count(c).alias(f"_n_{c}")]
+        aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}")]
     grouped = prices.groupBy("ticker", "date").agg(*aggs)
-    same = reduce(lambda a, b: a & b, [
-        (F.col(f"_n_{c}") == 0)
-        | ((F.col(f"_n_{c}") == F.col("_rows")) & (F.col(f"_lo_{c}") == F.col(f"_hi_{c}")))
-        for c in BAR_VALUES])
+    same = reduce(lambda a, b: a & b,
+                  [F.col(f"_lo_{c}").eqNullSafe(F.col(f"_hi_{c}")) for c in BAR_VALUES],
+                  F.col("_mask_lo") == F.col("_mask_hi"))
     return grouped.where(same).select(
         "ticker", *[F.col(f"_lo_{c}").alias(c) for c in BAR_VALUES], "date")
 
