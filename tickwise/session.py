@@ -80,10 +80,12 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-# Target bytes of input per shuffle partition: adaptive execution merges
-# small partitions at run time but never splits large ones, so the initial
-# count must be high enough for the largest shuffle.
-BYTES_PER_PARTITION = 128 * 1024 * 1024
+# Bytes of (compressed) input per initial shuffle partition.  Price cleaning
+# shuffles about 1.6x its Parquet input, and adaptive execution merges small
+# partitions at run time but never splits large ones, so start at 64 MB of
+# input (about 100 MB shuffled) against a 128 MB target.
+BYTES_PER_PARTITION = 64 * 1024 * 1024
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 
 
 def input_bytes(spark: SparkSession, paths) -> int:
@@ -102,10 +104,11 @@ def input_bytes(spark: SparkSession, paths) -> int:
 def size_shuffles(spark: SparkSession, paths, minimum: int = 8, maximum: int = 100_000) -> int:
     """Set ``spark.sql.shuffle.partitions`` from the input size and return it.
 
-    About one partition per 128 MB of input, within [minimum, maximum];
-    partitions of read splits stay at ``spark.sql.files.maxPartitionBytes``.
+    About one partition per 64 MB of input, within [minimum, maximum], with
+    a 128 MB adaptive target; read splits stay at
+    ``spark.sql.files.maxPartitionBytes``.
     """
     n = max(minimum, min(maximum, -(-input_bytes(spark, paths) // BYTES_PER_PARTITION)))
     spark.conf.set("spark.sql.shuffle.partitions", str(n))
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(BYTES_PER_PARTITION))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(TARGET_PARTITION_BYTES))
     return n
