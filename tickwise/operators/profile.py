@@ -83,13 +83,17 @@ def exact_quantiles(long_values: DataFrame, by: str, probs: list[float],
         parts = int(long_values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         buckets = max(16, min(4096, 2 * parts))
     freq = counts if counts is not None else value_counts(long_values, by)
-    fractions = [i / buckets for i in range(1, buckets)]
-    # Cut points over the distinct values: those are the rows the per-slice
-    # windows hold, and there are at most as many of them as rows.
-    cuts = freq.groupBy(by).agg(F.percentile_approx("value", fractions, 10000).alias("_cuts"))
-    sliced = (freq.join(cuts, by)
-              .withColumn("_slice", F.size(F.filter("_cuts", lambda b: b < F.col("value"))))
-              .drop("_cuts"))
+    if buckets < 2:
+        sliced = freq.withColumn("_slice", F.lit(0))
+    else:
+        fractions = [i / buckets for i in range(1, buckets)]
+        # Cut points over the distinct values: those are the rows the
+        # per-slice windows hold, and there are at most as many as rows.
+        cuts = freq.groupBy(by).agg(
+            F.percentile_approx("value", fractions, 10000).alias("_cuts"))
+        sliced = (freq.join(cuts, by)
+                  .withColumn("_slice", F.size(F.filter("_cuts", lambda b: b < F.col("value"))))
+                  .drop("_cuts"))
     totals = sliced.groupBy(by, "_slice").agg(F.sum("_c").alias("_total"))
     before = F.sum("_total").over(
         Window.partitionBy(by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
