@@ -91,3 +91,73 @@ def test_exact_quantiles_match_numpy(spark, values, buckets):
     for m, vs in values.items():
         for q in probs:
             assert abs(got[(m, q)] - float(np.percentile(vs, q * 100))) < 1e-9
+
+
+HEADER = "ticker,open,close,adj_close,low,high,volume,date"
+TICKERS = st.sampled_from(["AAA", "", " BB ", "C.D"])
+NUMBERS = st.sampled_from(["1", "-2.5", "1e3", "1.", ".5", "+4.25E-2", "zz", "N/A", "1.2.3",
+                           "-", "", " 3 ", "7.125"])
+VOLUMES = st.sampled_from(["10", "-5", "+7", "9223372036854775807", "9223372036854775808",
+                           "1.5", "", " 42"])
+DATES_TXT = st.sampled_from(["2018-07-16", "2018-02-30", "2018-13-40", "07/20/2018",
+                             "2020-02-29", "2019-02-29", " 2018-07-17 ", "2018-7-16"])
+
+
+@st.composite
+def delivered_line(draw):
+    fields = [draw(TICKERS), *[draw(NUMBERS) for _ in range(5)], draw(VOLUMES), draw(DATES_TXT)]
+    kind = draw(st.sampled_from(["ok", "short", "long", "header", "blank"]))
+    if kind == "short":
+        fields = fields[:draw(st.integers(1, 7))]
+    elif kind == "long":
+        fields = fields + ["x"]
+    text = ",".join(fields)
+    if kind == "header":
+        text = draw(st.sampled_from([HEADER, " " + HEADER + " "]))
+    elif kind == "blank":
+        text = draw(st.sampled_from(["", "   "]))
+    return text + draw(st.sampled_from(["", "\r", "\r\r"]))
+
+
+def _python_reason(line):
+    import re
+    text = line[:-1] if line.endswith("\r") else line
+    if text.strip(" ") == HEADER:
+        return "header"
+    if text.strip(" ") == "":
+        return "empty"
+    f = [x.strip(" ") for x in text.split(",")]
+    if len(f) != 8:
+        return "field_count"
+    if f[0] == "":
+        return "bad_ticker"
+    number = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    if not all(re.fullmatch(number, x) for x in f[1:6]):
+        return "bad_number"
+    if not re.fullmatch(r"[+-]?[0-9]+", f[6]) or not -2 ** 63 <= int(f[6]) < 2 ** 63:
+        return "bad_number"
+    try:
+        dt.datetime.strptime(f[7], "%Y-%m-%d")
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", f[7]):
+            return "bad_date"
+    except ValueError:
+        return "bad_date"
+    return None
+
+
+@settings(max_examples=10, deadline=None)
+@given(lines=st.lists(delivered_line(), min_size=1, max_size=25))
+def test_line_validation_matches_python_rules(spark, lines):
+    from tickwise.operators.ingest import parse_price_lines, rejected_price_lines
+    df = spark.createDataFrame([("f.csv", i + 1, t) for i, t in enumerate(lines)],
+                               "file string, line_no long, line string")
+    valid = {r["line_no"] for r in parse_price_lines(df).collect()}
+    bad = {r["line_no"]: r["reason"] for r in rejected_price_lines(df).collect()}
+    for i, t in enumerate(lines, start=1):
+        reason = _python_reason(t)
+        if reason == "header":
+            assert i not in valid and i not in bad
+        elif reason is None:
+            assert i in valid and i not in bad, t
+        else:
+            assert bad.get(i) == reason, (t, bad.get(i), reason)
