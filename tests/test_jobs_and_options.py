@@ -143,3 +143,12 @@ def test_every_cli_job_writes_its_output(spark, sf001):
     assert spark.read.parquet(f"{out}/py").count() == \
         queries.partition_prices_by_year(spark, sf001).count()
     spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_explain_prints_the_plan_without_writing(spark, sf001, capsys):
+    out = tempfile.mkdtemp(prefix="tickwise-explain-") + "/never"
+    jobs.main(["top-growth", "--prices", table_path(sf001, "daily_prices"), "--out", out,
+               "--explain", "--shuffle-partitions", "8"])
+    printed = capsys.readouterr().out
+    assert "PushedFilters" in printed and "TakeOrderedAndProject" in printed
+    assert not os.path.exists(out)

@@ -137,6 +137,23 @@ def publish_reports(spark: SparkSession, prices: DataFrame, listings: DataFrame,
     return spark.createDataFrame(published, "name string, kind string, location string")
 
 
+def explain_report(spark: SparkSession, a) -> None:
+    """Print the formatted physical plan of a report job without running it."""
+    if a.job == "top-growth":
+        df = growth.top_growth(_read_prices(spark, a.prices), a.start or 1998, a.end or 2018, a.k)
+    elif a.job == "sector-trend":
+        df = sectors.sector_trend(_read_prices(spark, a.prices),
+                                  _read_listings(spark, a.listings), a.start or 2004, a.end or 2018)
+    elif a.job == "merge-lines":
+        df = delivery.merge_price_lines(_read_prices(spark, a.prices), _read_lines(spark, a.lines))
+    elif a.job == "merge-feed":
+        df = delivery.merge_bar_updates(_read_prices(spark, a.prices),
+                                        spark.read.parquet(a.updates))
+    else:
+        raise SystemExit("--explain supports top-growth, sector-trend, merge-lines, merge-feed")
+    df.explain("formatted")
+
+
 def main(argv=None) -> None:
     ap = argparse.ArgumentParser(prog="tickwise.jobs")
     ap.add_argument("job")
@@ -154,12 +171,17 @@ def main(argv=None) -> None:
     ap.add_argument("--master")
     ap.add_argument("--shuffle-partitions", type=int,
                     help="fixed shuffle partition count (default: from the input size)")
+    ap.add_argument("--explain", action="store_true",
+                    help="print the report's formatted physical plan instead of running it")
     a = ap.parse_args(argv)
     spark = build_session(a.master)
     if a.shuffle_partitions:
         spark.conf.set("spark.sql.shuffle.partitions", str(a.shuffle_partitions))
     else:
         size_shuffles(spark, [p for p in (a.prices, a.listings, a.lines, a.updates) if p])
+    if a.explain:
+        explain_report(spark, a)
+        return
     if a.job == "top-growth":
         run_top_growth(spark, a.prices, a.out, a.start or 1998, a.end or 2018, a.k)
     elif a.job == "sector-trend":
