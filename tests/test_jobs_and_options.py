@@ -152,3 +152,24 @@ def test_explain_prints_the_plan_without_writing(spark, sf001, capsys):
     printed = capsys.readouterr().out
     assert "PushedFilters" in printed and "TakeOrderedAndProject" in printed
     assert not os.path.exists(out)
+
+
+def test_checkpoint_folder_rules():
+    import pytest
+    from tickwise.session import checkpoint_dir
+
+    class Missing:
+        def isDefined(self):
+            return False
+
+    class Stub:
+        # Stand-ins for a session's conf and context; no cluster is involved.
+        def __init__(self, master, configured):
+            self.conf = type("Conf", (), {"get": lambda _, k, d=None: configured})()
+            core = type("Core", (), {"getCheckpointDir": lambda _: Missing()})()
+            jsc = type("Jsc", (), {"sc": lambda _: core})()
+            self.sparkContext = type("Ctx", (), {"master": master, "_jsc": jsc})()
+
+    assert checkpoint_dir(Stub("yarn", "hdfs:///shared/ckpt/")) == "hdfs:///shared/ckpt"
+    with pytest.raises(RuntimeError):
+        checkpoint_dir(Stub("yarn", None))
