@@ -161,3 +161,40 @@ def test_line_validation_matches_python_rules(spark, lines):
             assert i in valid and i not in bad, t
         else:
             assert bad.get(i) == reason, (t, bad.get(i), reason)
+
+
+TREND_ROW = st.tuples(st.sampled_from(["T1", "T2", "T3"]),
+                      st.sampled_from([dt.date(2017, 1, 3), dt.date(2017, 6, 1),
+                                       dt.date(2017, 12, 29), dt.date(2018, 3, 1)]),
+                      st.sampled_from([1.0, 2.5, 4.0, 0.0]),
+                      st.sampled_from([None, 5, 100]))
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows=st.lists(TREND_ROW, min_size=1, max_size=14, unique_by=lambda r: (r[0], r[1])))
+def test_group_trend_matches_brute_force(spark, rows):
+    from decimal import ROUND_HALF_UP, Decimal
+    from tickwise.operators.endpoints import group_trend
+    sector = {"T1": "S1", "T2": "S1", "T3": "S2"}
+    df = spark.createDataFrame([(t, d, c, v, sector[t]) for t, d, c, v in rows],
+                               "ticker string, date date, close double, volume long, g string")
+    got = {(r["g"], r["year"]): r for r in group_trend(df, "g").collect()}
+    expected = {}
+    for g, year in {(sector[t], d.year) for t, d, _, _ in rows}:
+        sub = [r for r in rows if sector[r[0]] == g and r[1].year == year]
+        vols = [r[3] for r in sub if r[3] is not None]
+        first = sum(min((r for r in sub if r[0] == t), key=lambda r: r[1])[2]
+                    for t in {r[0] for r in sub})
+        last = sum(max((r for r in sub if r[0] == t), key=lambda r: r[1])[2]
+                   for t in {r[0] for r in sub})
+        pct = None if first == 0 else float(
+            Decimal(repr((last - first) / first * 100)).quantize(Decimal("0.01"), ROUND_HALF_UP))
+        days = {r[1] for r in sub}
+        daily = [sum(r[2] for r in sub if r[1] == d) for d in days]
+        expected[(g, year)] = (sum(vols) if vols else None, pct, sum(daily) / len(daily))
+    assert set(got) == set(expected)
+    for k, (vol, pct, avg) in expected.items():
+        r = got[k]
+        assert r["total_volume"] == vol
+        assert (r["pct_change"] is None and pct is None) or abs(r["pct_change"] - pct) < 1e-9
+        assert abs(r["avg_daily_close"] - avg) < 1e-9
