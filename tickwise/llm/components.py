@@ -1,0 +1,33 @@
+"""Connected components of a graph whose edges are a DataFrame."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component): every node of ``edges`` (a, b) with the smallest node it can reach.
+
+    Alternates two steps that hang neighbours onto the smallest node known
+    nearby, until every component is a star; a few rounds suffice even for
+    long chains.  Edges stay distributed and are checkpointed between rounds.
+    """
+    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    state = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = (both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+                 .where("a != b").distinct())
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a")
+        edges = (small.select("a", F.col("m").alias("b"))
+                 .unionByName(small.where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b")))
+                 .distinct().checkpoint())
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if now == state:
+            break
+        state = now
+    stars = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return stars.unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
