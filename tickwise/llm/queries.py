@@ -13,6 +13,7 @@ from . import (
     phrase_index,
     quality_classifier,
     quality_rules,
+    repeated_text,
     source_mixing,
     token_counts,
 )
@@ -97,3 +98,11 @@ def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under the model of trusted text, and whether it is kept."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
     return quality_classifier.classify(docs, trusted_documents(spark, folder)).drop("text")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 400-byte passages that occur more than once."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return (repeated_text.remove_repeats(docs, length=400)
+            .select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
+                    "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
