@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from . import (
     jaccard_join,
     language_id,
+    language_model,
     phrase_index,
     quality_classifier,
     quality_rules,
@@ -106,3 +107,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return (repeated_text.remove_repeats(docs, length=400)
             .select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
                     "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def document_language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of every document under a model of the corpus; one fold of five is held out from training."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    scores = language_model.score_documents(docs, _fold(5) != 1)
+    return scores.select("doc_id", (_fold(5) == 1).alias("held_out"), *scores.columns[1:])
