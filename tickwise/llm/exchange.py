@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import run_folder
+
 FLUSH_BYTES = 24 << 20
 
 
@@ -78,3 +80,11 @@ def unpack(batches: Iterator[pa.RecordBatch], kinds: dict[str, type]) -> dict[st
 def exchange(df: DataFrame, reduce: Callable, schema: str) -> DataFrame:
     """Bring packed rows together by ``part`` and apply ``reduce`` once per partition."""
     return df.repartitionById(parts(df.sparkSession), "part").mapInArrow(reduce, schema)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as a table in the shared work folder and read back: cuts the lineage, and is
+    smaller on disk than a checkpoint."""
+    path = run_folder(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

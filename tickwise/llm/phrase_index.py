@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..session import run_folder
+from .exchange import stored
 
 BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Tables of at most so many short rows are broadcast; larger ones are shuffled.
@@ -46,12 +46,10 @@ def phrases_of(items: DataFrame, width: int) -> DataFrame:
 
 def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """Store and return the postings (doc_id, pos, term) of ``terms`` (term) in ``docs`` (doc_id, text)."""
-    postings = (docs.select("doc_id", F.posexplode(index_words(F.col("text"))).alias("pos", "term"))
-                .join(small(terms.select("term").distinct()), "term")
-                .select("doc_id", "pos", F.xxhash64("term").alias("term")))
-    path = run_folder(docs.sparkSession, "phrase-index")
-    postings.write.mode("overwrite").parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return stored(
+        (docs.select("doc_id", F.posexplode(index_words(F.col("text"))).alias("pos", "term"))
+         .join(small(terms.select("term").distinct()), "term")
+         .select("doc_id", "pos", F.xxhash64("term").alias("term"))), "phrase-index")
 
 
 def _terms_by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:

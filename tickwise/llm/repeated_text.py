@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import mix, pieces, running_hash, span_hash
-from .exchange import parts
+from .exchange import parts, stored
 from .suffix_groups import suffix_array
 
 ANCHOR, BLOCK = 32, 48
@@ -150,8 +150,8 @@ def common_passages(place: np.ndarray, anchor: np.ndarray, texts: list[bytes], l
 def repeated_stretches(docs: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
     """(whole, first, last): for each stretch with repeated passages, which of them are."""
     kinds = (stretches.groupBy("anchor", "whole")
-             .agg(F.count("*").alias("k"), F.min(F.struct("doc_id", "start", "passages", "place")).alias("at"))
-             .checkpoint())
+             .agg(F.count("*").alias("k"), F.min(F.struct("doc_id", "start", "passages", "place")).alias("at")))
+    kinds = stored(kinds, "stretch-kinds")
     full = kinds.where("k > 1").select("whole", F.lit(0).alias("first"), (F.col("at.passages") - 1).alias("last"))
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     # One example of each different stretch around equal anchors, with its text.
@@ -204,7 +204,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     be unique.  Null and short texts lose nothing; a null text is empty.
     """
     docs = docs.drop("kept", "n_removed", "n_spans")
-    stretches = find_stretches(docs, length).checkpoint()
+    stretches = stored(find_stretches(docs, length), "stretches")
     found = repeated_stretches(docs, stretches, length)
     spans = (stretches.join(found, "whole")
              .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(
