@@ -195,7 +195,6 @@ def score_documents(docs: DataFrame, learnt: Column) -> DataFrame:
                                    (rest >> np.uint64(32)).astype(np.uint16)):
                 yield padded(dict(zip(batch.schema.names, batch.columns, strict=True)), 1)
 
-        turn = 0
         for rows, data, offsets in pieces(batches):
             tokens, counts = token_hashes(data, offsets)
             row = np.repeat(np.arange(len(counts)), counts)
@@ -203,13 +202,12 @@ def score_documents(docs: DataFrame, learnt: Column) -> DataFrame:
             frequent = head["words"][at] == tokens if len(head["words"]) else np.zeros(len(tokens), bool)
             logs = np.log10(head["counts"][at[frequent]] + 0.5)
             total = lambda x, r=row, c=counts: pa.array(np.bincount(r, x, len(c)))
-            turn += 1  # sums meet the exchange in any part
-            yield padded({"part": pa.array(np.full(len(counts), turn % n)), "doc_id": rows.column(0),
+            ids = rows.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+            yield padded({"part": pa.array(part_of(mix(ids), n)), "doc_id": rows.column(0),
                           "n_tokens": pa.array(counts), "score": total(token_scores(known, tokens)),
                           "n_known": pa.array(np.bincount(row[frequent], minlength=len(counts))),
                           "logs": pa.array(np.bincount(row[frequent], logs, len(counts)))}, len(counts))
             rare = ~frequent
-            ids = rows.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
             learnt = np.array(rows.column(2).to_pylist(), np.uint32)
             held.append((part_of(tokens[rare], n), ids[row[rare]], learnt[row[rare]], tokens[rare]))
             size += tokens.nbytes
