@@ -3,7 +3,7 @@
 Arrow hands a task its rows in batches.  The functions here view the text
 column of a batch as one byte array with row offsets and find words, word
 hashes and n-gram hashes for all its rows at once, so no Python loop runs per
-word.  Work is cut into pieces of a few megabytes to bound memory; a longer
+word.  Work is cut into pieces of about a megabyte to bound memory; a longer
 single text is one piece.
 """
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 PIECE_ROWS = 4096
 
 LOWER = np.arange(256, dtype=np.uint8)

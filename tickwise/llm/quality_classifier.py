@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,15 +102,15 @@ def smoothed(codes: np.ndarray, counts: np.ndarray, order: int = ORDER) -> np.nd
     return table
 
 
-def train(trusted: DataFrame) -> np.ndarray:
-    """Log-probability table of a model of ``trusted`` (text)."""
+def train(trusted: DataFrame) -> Broadcast:
+    """Log-probability table of a model of ``trusted`` (text): 32 MB, whatever the size of the corpus."""
     found = count_ngrams(trusted).toPandas()
-    return np.log(smoothed(found["code"].to_numpy(np.int64), found["count"].to_numpy(np.int64)))
+    table = smoothed(found["code"].to_numpy(np.int64), found["count"].to_numpy(np.int64))
+    return trusted.sparkSession.sparkContext.broadcast(np.log(table, out=table).astype(np.float16))
 
 
-def perplexity(docs: DataFrame, table: np.ndarray, text: str = "text") -> Column:
+def perplexity(shared: Broadcast, text: str = "text") -> Column:
     """Column with the perplexity per character; null for texts shorter than an n-gram."""
-    shared = docs.sparkSession.sparkContext.broadcast(table)
 
     @F.arrow_udf("double")
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -164,7 +165,7 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, sample: int = TRUSTED) ->
     trusted = (docs.select("doc_id", "text", "lang").join(F.broadcast(ids), "doc_id").select("text", "lang")
                .checkpoint())
     table = train(trusted)
-    measured = (trusted.select("lang", "text", perplexity(trusted, table).alias("perplexity"))
+    measured = (trusted.select("lang", "text", perplexity(table).alias("perplexity"))
                 .where("perplexity is not null").select("lang", "perplexity", F.octet_length("text").alias("n"))
                 .checkpoint())
     typical = _quantiles(measured, F.col("perplexity"), 0.5)
@@ -174,7 +175,7 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, sample: int = TRUSTED) ->
         return F.exp((F.log("perplexity") * n + usual * ADDED_CHARS) / (n + ADDED_CHARS))
 
     limits = {k: q * SLACK for k, q in _quantiles(measured, steadied(F.col("n")), QUANTILE).items() if q}
-    docs = docs.withColumn("perplexity", perplexity(docs, table)).withColumn(
+    docs = docs.withColumn("perplexity", perplexity(table)).withColumn(
         "limit", _by_language(limits, F.col("lang")))
     below = F.coalesce(steadied(F.octet_length("text")) <= F.col("limit"), F.lit(True))
     return docs.withColumn("kept", below & (F.coalesce(F.octet_length("text"), F.lit(0)) > 0))
