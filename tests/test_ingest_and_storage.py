@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tickwise.operators.cleaning import clean_listings
 from tickwise.operators.ingest import parse_price_lines, rejected_price_lines
 from tickwise.sources import partitioned, reports, tables
 from tickwise.schemas import PRICE_COLUMNS
@@ -77,9 +78,13 @@ def test_listings_csv_round_trip(spark):
         fh.write("ticker,exchange,name,sector,industry\n")
         fh.write('AAA,NYSE,"ACME, INC.",TECHNOLOGY,N/A\n')
         fh.write('BBB,NASDAQ,"THE ""BEST"" CO &amp; SONS",N/A,Water\n')
+        fh.write('N/A,NYSE,N/A,ENERGY,Oil\n')
     got = {r["ticker"]: r for r in tables.read_listings_csv(spark, path).collect()}
-    assert got["AAA"]["name"] == "ACME, INC." and got["AAA"]["industry"] is None
-    assert got["BBB"]["name"] == 'THE "BEST" CO &amp; SONS' and got["BBB"]["sector"] is None
+    assert got["AAA"]["name"] == "ACME, INC." and got["AAA"]["industry"] == "N/A"
+    assert got["BBB"]["name"] == 'THE "BEST" CO &amp; SONS'
+    assert (got["N/A"]["ticker"], got["N/A"]["name"]) == ("N/A", "N/A")
+    clean = {r["ticker"]: r for r in clean_listings(tables.read_listings_csv(spark, path)).collect()}
+    assert clean["AAA"]["industry"] is None and clean["BBB"]["sector"] is None and clean["N/A"]["name"] == "N/A"
 
 
 def test_tsv_and_single_file_round_trip(spark):
@@ -185,7 +190,7 @@ def test_replayed_micro_batch_reuses_its_pending_merge(spark, monkeypatch):
     sinks.rewrite_partitions(spark, sink, update, "date", keep_newest, epoch_id=1)
     got = sorted((r["k"], r["v"]) for r in spark.read.parquet(sink).collect())
     assert got == [("AAA", 9.0), ("BBB", 2.0)]
-    assert not os.path.exists(f"{sink}/_pending/epoch=1")
+    assert not os.path.exists(f"{sink}/_pending/batch/epoch=1")
 
 
 def test_line_numbers_across_many_blocks(spark):

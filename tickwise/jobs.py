@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators.cleaning import clean_listings, clean_prices
-from tickwise.operators.ingest import classify_lines, FIELD_NAMES
+from tickwise.operators.ingest import classify_lines, FIELD_NAMES, parse_price_lines
 from tickwise.plans import delivery, growth, sectors, trends
 from tickwise.schemas import PRICE_COLUMNS
 from tickwise.session import build_session, size_shuffles
@@ -33,14 +33,22 @@ from tickwise.sources.partitioned import partition_by_year
 from tickwise.sources.reports import write_single_file, write_tsv
 
 
+def _is_text(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a CSV file or a folder with one, at any depth."""
+    return path.endswith(".csv") or spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").option(
+        "recursiveFileLookup", True).load(path).select("path").limit(1).count() > 0
+
+
 def _read_prices(spark: SparkSession, path: str) -> DataFrame:
-    if path.endswith(".csv") or path.endswith("/csv"):
-        return tables.read_prices_csv(spark, path)
-    return spark.read.parquet(path).select(*PRICE_COLUMNS)
+    """Stored prices, with ``year`` if they are partitioned by it, or the valid lines of CSV files."""
+    if _is_text(spark, path):
+        return parse_price_lines(read_delivered_lines(spark, path)).select(*PRICE_COLUMNS)
+    prices = spark.read.parquet(path)
+    return prices.select(*PRICE_COLUMNS, *(c for c in ("year",) if c in prices.columns))
 
 
 def _read_listings(spark: SparkSession, path: str) -> DataFrame:
-    if path.endswith(".csv"):
+    if _is_text(spark, path):
         return tables.read_listings_csv(spark, path)
     return spark.read.parquet(path)
 
@@ -62,7 +70,8 @@ def conflicting_keys(prices: DataFrame) -> DataFrame:
 def run_top_growth(spark, prices_path, out, start=1998, end=2018, k=10) -> None:
     prices = _read_prices(spark, prices_path)
     write_tsv(conflicting_keys(prices), f"{out}/conflicting_keys")
-    report = growth.top_growth(prices, start, end, k)
+    report = growth.top_growth(prices, start, end, k).checkpoint()
+    write_tsv(report, f"{out}/rows")
     write_single_file(growth.growth_report_lines(report), f"{out}/report", order=["rank"])
 
 
@@ -76,6 +85,8 @@ def run_same_trend_pairs(spark, prices_path, listings_path, out, years=(2016, 20
                          pooled=False) -> None:
     pairs = trends.same_trend_pairs(_read_prices(spark, prices_path),
                                     _read_listings(spark, listings_path), tuple(years), pooled)
+    pairs = pairs.checkpoint()
+    write_tsv(pairs, f"{out}/rows")
     lines = trends.trend_pair_lines(pairs, tuple(years))
     # Ordered output as range-partitioned part files: no single task holds
     # the (possibly quadratic) pair list.
@@ -168,6 +179,7 @@ def main(argv=None) -> None:
     ap.add_argument("--years", type=int, nargs="+")
     ap.add_argument("--pooled", action="store_true")
     ap.add_argument("--min-year", type=int, default=1998)
+    ap.add_argument("--table", default="prices_by_year", help="catalog name of the partitioned prices")
     ap.add_argument("--master")
     ap.add_argument("--shuffle-partitions", type=int,
                     help="fixed shuffle partition count (default: from the input size)")
@@ -199,7 +211,7 @@ def main(argv=None) -> None:
         clean_listings(_read_listings(spark, a.listings)).write.mode("overwrite") \
             .parquet(a.out)
     elif a.job == "partition-prices":
-        partition_by_year(_read_prices(spark, a.prices), a.out, a.min_year)
+        partition_by_year(_read_prices(spark, a.prices), a.out, a.min_year, table=a.table)
     elif a.job == "publish":
         publish_reports(spark, _read_prices(spark, a.prices),
                         _read_listings(spark, a.listings), a.out).show(truncate=False)

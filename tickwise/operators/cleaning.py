@@ -27,10 +27,13 @@ def clean_prices(prices: DataFrame, start: int | None = None,
     not make one task hot.
 
     ``start``/``end`` restrict to an inclusive year range before the
-    aggregate; the date predicate is pushed into the Parquet scan.
+    aggregate; the date predicate is pushed into the Parquet scan.  A table
+    partitioned by ``year`` is read only in the range's folders.
     """
     if start is not None:
         prices = prices.where(year_range_filter(start, end))
+        if "year" in prices.columns:
+            prices = prices.where(F.col("year").between(start, end))
     mask = reduce(lambda a, b: a + b, [
         F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0))
         for i, c in enumerate(BAR_VALUES)])
@@ -85,8 +88,7 @@ def priced_listings(prices: DataFrame, listings: DataFrame,
     execution) and otherwise shuffles both sides on ticker, with adaptive
     skew-join splitting for a ticker that dominates the prices.
     """
-    p = clean_prices(prices.select("ticker", "open", "close", "adj_close", "low",
-                                   "high", "volume", "date"), start, end)
+    p = clean_prices(prices, start, end)
     return (p.select("ticker", "date", "close", "volume")
             .join(known_sector_listings(listings), "ticker")
             .select("ticker", "date", "close", "volume", "name", "sector"))

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from tickwise.schemas import PRICE_CSV_HEADER
 
+# Patterns end in \z: $ would also match before a final line break.
 # A decimal number: optional sign, digits with at most one point, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # An integer: optional sign and digits (range checked by the cast).
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A calendar date written yyyy-MM-dd (validity checked by the parse).
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 NUMBER_FIELDS = ["open", "close", "adj_close", "low", "high"]
 FIELD_NAMES = ["ticker", *NUMBER_FIELDS, "volume", "date"]

@@ -159,8 +159,7 @@ def same_change_pairs_by_year(spark, root):
 
 
 def trend_pair_sector_matrix(spark, root):
-    pairs = trends.same_trend_pairs(_prices(spark, root), _listings(spark, root))
-    return trends.trend_pair_sector_matrix(pairs)
+    return trends.trend_pair_sector_matrix(_prices(spark, root), _listings(spark, root))
 
 
 def trend_pair_report_lines(spark, root):
@@ -262,7 +261,7 @@ def reconcile_lines_with_history(spark, root):
 
 def partition_prices_by_year(spark, root):
     out = run_folder(spark, "prices_by_year")
-    partition_by_year(_prices(spark, root), out, 1998)
+    partition_by_year(_prices(spark, root), out, 1998, table="prices_by_year")
     return spark.read.parquet(out).select(
         "ticker", "open", "close", "adj_close", "low", "high", "volume", "date",
         F.col("year").cast("int").alias("year"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise import schemas
-from tickwise.functions.columns import MISSING_MARKER
 
 
 def table_path(root: str, name: str) -> str:
@@ -34,19 +33,14 @@ def read_prices_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Listing CSV: quoted fields may hold commas and doubled quotes; 'N/A'
-    (and an empty field) is read as NULL."""
+    """Listing CSV: quoted fields may hold commas and doubled quotes.
+
+    Text is read as it is; ``clean_listings`` turns unknown sectors and
+    industries into NULL, so a ticker or name 'N/A' stays.
+    """
     return (spark.read.schema(schemas.LISTINGS)
             .option("header", True).option("quote", '"').option("escape", '"')
-            .option("nullValue", MISSING_MARKER).csv(path))
-
-
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
-                partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+            .csv(path))
 
 
 def load_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

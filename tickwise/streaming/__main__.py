@@ -64,7 +64,8 @@ def main(argv=None) -> None:
     elif a.job == "ingest-lines":
         q = lines.start_price_line_ingest(
             spark, a.landing, a.sink, a.quarantine, a.checkpoint, prefix=a.landing,
-            available_now=not a.every, max_files_per_trigger=a.max_files_per_trigger)
+            available_now=not a.every, processing_time=a.every or "10 seconds",
+            max_files_per_trigger=a.max_files_per_trigger)
     else:
         raise SystemExit(f"unknown job {a.job}")
     q.awaitTermination()

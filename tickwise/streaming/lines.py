@@ -12,13 +12,14 @@ from tickwise.sources.sinks import write_epoch
 
 def read_landed_lines(spark: SparkSession, landing: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed text files as a stream of (path, block, line) rows.
+    """Landed text files, those in subfolders too, as a stream of (path, block, line) rows.
 
     Files are read as splittable text; lines are numbered per micro-batch
     (a landed file always falls whole into one micro-batch) by
     ``tickwise.sources.lines.number_lines``.
     """
-    reader = spark.readStream.format("text").option("lineSep", "\n")
+    reader = spark.readStream.format("text").option("lineSep", "\n").option(
+        "recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return text_lines(reader.load(landing))
@@ -26,7 +27,8 @@ def read_landed_lines(spark: SparkSession, landing: str,
 
 def start_price_line_ingest(spark: SparkSession, landing: str, valid_sink: str,
                             quarantine_sink: str, checkpoint: str, prefix: str | None = None,
-                            available_now: bool = True, max_files_per_trigger: int | None = None):
+                            available_now: bool = True, processing_time: str = "10 seconds",
+                            max_files_per_trigger: int | None = None):
     """Validate landed files into a typed table and a quarantine table.
 
     The file source records processed files in the checkpoint, so a file
@@ -46,5 +48,5 @@ def start_price_line_ingest(spark: SparkSession, landing: str, valid_sink: str,
 
     w = (lines.writeStream.queryName("price_line_ingest")
          .option("checkpointLocation", checkpoint).foreachBatch(handle))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
     return w.start()
