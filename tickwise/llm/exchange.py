@@ -21,6 +21,16 @@ from ..session import run_folder
 FLUSH_BYTES = 24 << 20
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python in batches of at most 1000 rows and 8 MB.
+
+    Texts are long: the default of 10,000 rows costs both sides of every
+    running task hundreds of megabytes.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def parts(spark: SparkSession) -> int:
     """How many partitions a packed shuffle uses."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from .arrays import LOWER, mix, ngram_hash, pieces, running_hash, span_hash, word_spans
 from .components import connected_components
-from .exchange import FLUSH_BYTES, exchange, part_of, parts
+from .exchange import FLUSH_BYTES, bound_batches, exchange, part_of, parts
 
 VALUE = np.uint64(2**52 - 1)
 LEAF, FAN = 32, 8
@@ -336,6 +336,7 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     lower case).  ``component_id`` is the smallest doc_id reachable by links.
     Null and blank texts have no n-grams and are linked with nothing.
     """
+    bound_batches(docs.sparkSession)
     known = document_sets(docs, width).checkpoint()
     linked = similar_sets(shared_ngrams(docs, width, percent).checkpoint(), percent)
     known = (known.join(linked, F.col("set_id") == F.col("node"), "left")

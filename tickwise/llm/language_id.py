@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import LOWER, pieces
+from .exchange import bound_batches
 
 FEATURES = 2048
 SAMPLE = 400  # labelled texts per language, on average, that a model is trained on
@@ -136,6 +137,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, unknown: str = "und
     A text that is null or has no letter gets ``unknown`` and 0.  The model's
     size depends on the number of languages alone, so it travels with the task.
     """
+    bound_batches(docs.sparkSession)
     groups: dict[str, list[str]] = {}
     for lang in model.langs:
         groups.setdefault(family_of(lang), []).append(lang)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import LOWER, mix, pieces, running_hash, span_hash, word_spans
-from .exchange import Packer, exchange, packed_schema, part_of, parts, unpack
+from .exchange import Packer, bound_batches, exchange, packed_schema, part_of, parts, unpack
 from .jaccard_join import RUNS, pack_runs, read_runs
 
 END = np.uint64(0x7D2F_1C35_9A4B_E681)  # stands for the end of a text, and so for what is before its start
@@ -172,6 +172,7 @@ def score_documents(docs: DataFrame, learnt: Column) -> DataFrame:
     the filter's word and word-pair counts).
     """
     spark, n = docs.sparkSession, parts(docs.sparkSession)
+    bound_batches(spark)
     docs = docs.select("doc_id", "text", F.coalesce(learnt, F.lit(False)).alias("learnt"))
     known, head = count_filter(docs.where("learnt"))
     shared = spark.sparkContext.broadcast((known, head))

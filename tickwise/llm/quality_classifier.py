@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import pieces
+from .exchange import bound_batches
 
 ORDER, CLASSES = 4, 64
 TRUSTED = 20_000  # trusted documents that a model is trained on, at most about so many
@@ -160,6 +161,7 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, sample: int = TRUSTED) ->
     is kept, a null or empty one is not.  Without trusted documents every
     text is kept.  Columns named like the three results are replaced.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.drop("perplexity", "limit", "kept")
     ids = bounded_sample(trusted_ids.select("doc_id").distinct(), sample)
     trusted = (docs.select("doc_id", "text", "lang").join(F.broadcast(ids), "doc_id").select("text", "lang")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import mix, pieces, running_hash, span_hash
-from .exchange import parts, stored
+from .exchange import bound_batches, parts, stored
 from .suffix_groups import suffix_array
 
 ANCHOR, BLOCK = 32, 48
@@ -203,6 +203,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     maximal removed runs, replacing columns of these names.  ``doc_id`` must
     be unique.  Null and short texts lose nothing; a null text is empty.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.drop("kept", "n_removed", "n_spans")
     stretches = stored(find_stretches(docs, length), "stretches")
     found = repeated_stretches(docs, stretches, length)

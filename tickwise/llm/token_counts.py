@@ -19,6 +19,8 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from .exchange import bound_batches
+
 # Contractions, runs of letters, single digits and runs of other marks are words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 # Words whose counts a worker remembers; only speed depends on it.
@@ -98,6 +100,7 @@ def token_count(spark: SparkSession, text: Column, tokenizer_file: str) -> Colum
 
     ``tokenizer_file`` is read once by the driver and sent to the workers.
     """
+    bound_batches(spark)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
 
