@@ -9,6 +9,7 @@ single text is one piece.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -52,6 +53,15 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield (batch.slice(at, to - at), data[ends[at]:ends[to]],
                    ends[at:to + 1] - ends[at])
             at = to
+    give_back_memory()
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system: a Python worker outlives its task and waits for others."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import run_folder
 
-FLUSH_BYTES = 24 << 20
+FLUSH_BYTES = 8 << 20
 
 
 def bound_batches(spark: SparkSession) -> None:

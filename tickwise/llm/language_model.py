@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import LOWER, mix, pieces, running_hash, span_hash, word_spans
-from .exchange import Packer, bound_batches, exchange, packed_schema, part_of, parts, unpack
+from .exchange import FLUSH_BYTES, Packer, bound_batches, exchange, packed_schema, part_of, parts, unpack
 from .jaccard_join import RUNS, pack_runs, read_runs
 
 END = np.uint64(0x7D2F_1C35_9A4B_E681)  # stands for the end of a text, and so for what is before its start
@@ -212,7 +212,7 @@ def score_documents(docs: DataFrame, learnt: Column) -> DataFrame:
             learnt = np.array(rows.column(2).to_pylist(), np.uint32)
             held.append((part_of(tokens[rare], n), ids[row[rare]], learnt[row[rare]], tokens[rare]))
             size += tokens.nbytes
-            if size > 24 << 20:
+            if size > FLUSH_BYTES:
                 yield from flush()
                 held, size = [], 0
         if held:
