@@ -11,9 +11,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates two steps that hang neighbours onto the smallest node known
     nearby, until every component is a star; a few rounds suffice even for
-    long chains.  Edges stay distributed and are checkpointed between rounds.
+    long chains.  Edges stay distributed and are checkpointed before the first
+    round and after each one, since a round reads them several times and must
+    see the same edges each time.
     """
-    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = (edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+             .distinct().checkpoint())
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

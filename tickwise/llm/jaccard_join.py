@@ -323,7 +323,8 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
                 b += [ids[k] for k in label.tolist()]
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    linked = (tasks.repartition("component", "i", "j").sortWithinPartitions("component", "i", "j")
+    # Sorted by set as well: a task that runs again must give the same links.
+    linked = (tasks.repartition("component", "i", "j").sortWithinPartitions("component", "i", "j", "set_id")
               .mapInArrow(join, "a long, b long"))
     return connected_components(linked)
 
