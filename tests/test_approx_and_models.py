@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 import numpy as np
 
 from tests.compare import run_duckdb
@@ -135,3 +137,16 @@ def test_exact_quantiles_match_numpy_on_made_up_values(spark):
         for q in probs:
             expected = float(np.percentile(vs, q * 100))
             assert abs(got[(m, q)] - expected) <= 1e-9 * (1 + abs(vs).max())
+
+
+def test_previous_change_is_that_of_the_calendar_year_before(spark):
+    """Made-up ticker with no bars in 2003."""
+    rows = [("GAP", first, first, 1.0, 9.0, 10, datetime.date(year, month, 1))
+            for year, closes in {2001: (2.0, 3.0), 2002: (2.0, 4.0), 2004: (2.0, 5.0), 2005: (2.0, 6.0), 2006: (2.0, 2.0)}.items()
+            for month, first in zip((1, 12), closes, strict=True)]
+    prices = spark.createDataFrame(
+        rows, "ticker string, open double, close double, low double, high double, volume long, date date")
+    features = models.yearly_features(prices.withColumn("adj_close", prices.close)).collect()
+    found = {r["year"]: r["prev_ret"] for r in features}
+    assert found.keys() == {2001, 2004, 2005}
+    assert found[2001] == found[2004] == 0 < found[2005]

@@ -93,9 +93,9 @@ def yearly_features(prices: DataFrame) -> DataFrame:
     'close rose over the next calendar year'.
 
     Features: the year's percent change, its high-low range relative to
-    the last close, log mean volume, trading days and the previous year's
-    change.  Lag/lead run in a window per ticker, whose partitions hold at
-    most one row per year.
+    the last close, log mean volume, trading days and the previous calendar
+    year's change (0 without one).  Lag/lead run in a window per ticker,
+    whose partitions hold at most one row per year.
     """
     p = clean_prices(prices).withColumn("year", F.year("date").cast("int"))
     bars = (p.groupBy("ticker", "year")
@@ -108,7 +108,7 @@ def yearly_features(prices: DataFrame) -> DataFrame:
     f = (bars.withColumn("ret", change("first_close", "last_close"))
          .withColumn("range", F.try_divide(F.col("high") - F.col("low"), F.col("last_close")))
          .withColumn("log_volume", F.log1p(F.greatest(F.col("avg_volume"), F.lit(0.0))))
-         .withColumn("prev_ret", F.lag("ret").over(w))
+         .withColumn("prev_ret", F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("ret").over(w)))
          .withColumn("next_year", F.lead("year").over(w))
          .withColumn("next_ret", F.lead("ret").over(w)))
     return (f.where((F.col("next_year") == F.col("year") + 1) & F.col("next_ret").isNotNull()
