@@ -4,7 +4,7 @@ import random
 
 import pandas as pd
 
-from tickwise.llm.components import connected_components
+from tickwise.operators.components import connected_components
 
 
 def test_edges_that_differ_between_evaluations_lose_no_link(spark):
