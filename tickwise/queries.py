@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import cleaning
 from tickwise.operators.ingest import parse_price_lines, rejected_price_lines as rejected
-from tickwise.plans import approx, delivery, growth, models, profiling, sectors, trends
+from tickwise.plans import (approx, comovement, delivery, feed_quality, growth, models, profiling, sectors,
+                            signals, trends)
 from tickwise.session import run_folder
 from tickwise.sources.partitioned import partition_by_year, read_year_range
 from tickwise.sources.tables import read_table
@@ -333,3 +334,33 @@ def sector_rotation(spark, root):
 
 def exchange_listing_flows(spark, root):
     return sectors.exchange_listing_flows(_prices(spark, root), _listings(spark, root))
+
+
+# Signals, co-movement and feed quality
+
+def comoving_tickers(spark, root):
+    return comovement.comoving_tickers(_prices(spark, root), _listings(spark, root))
+
+
+def comoving_groups(spark, root):
+    return comovement.comoving_groups(comoving_tickers(spark, root))
+
+
+def index_beta(spark, root):
+    return comovement.index_beta(_prices(spark, root), "QZX")
+
+
+def sector_index(spark, root):
+    return signals.sector_index(_prices(spark, root), _listings(spark, root))
+
+
+def moving_average_crossovers(spark, root):
+    return signals.moving_average_crossovers(_prices(spark, root), 50, 200)
+
+
+def bars_known_at_close(spark, root):
+    return feed_quality.bars_known_at_close(_updates(spark, root))
+
+
+def feed_publisher_lag(spark, root):
+    return feed_quality.feed_publisher_lag(_updates(spark, root), read_table(spark, root, "update_publishers"))
