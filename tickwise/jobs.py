@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators.cleaning import clean_listings, clean_prices
 from tickwise.operators.ingest import classify_lines, FIELD_NAMES, parse_price_lines
-from tickwise.plans import delivery, growth, sectors, trends
+from tickwise.plans import delivery, growth, refresh, sectors, trends
 from tickwise.schemas import PRICE_COLUMNS
 from tickwise.session import build_session, size_shuffles
 from tickwise.sources import tables
@@ -109,6 +109,12 @@ def run_merge_lines(spark, prices_path, lines_path, out) -> None:
     merged.write.mode("overwrite").parquet(f"{out}/prices")
 
 
+def run_refresh_sector_report(spark, history_path, lines_path, listings_path, out, start=2004, end=2018) -> None:
+    changed = refresh.refresh_sector_report(spark, history_path, _read_lines(spark, lines_path),
+                                            _read_listings(spark, listings_path), out, start, end)
+    write_single_file(changed, f"{out}/changes", order=["sector", "year"])
+
+
 def run_merge_feed(spark, prices_path, updates_path, out) -> None:
     merged = delivery.merge_bar_updates(_read_prices(spark, prices_path),
                                         spark.read.parquet(updates_path))
@@ -205,6 +211,9 @@ def main(argv=None) -> None:
         run_ingest_lines(spark, a.lines, a.out)
     elif a.job == "merge-lines":
         run_merge_lines(spark, a.prices, a.lines, a.out)
+    elif a.job == "refresh-sector-report":
+        run_refresh_sector_report(spark, a.prices, a.lines, a.listings, a.out,
+                                  a.start or 2004, a.end or 2018)
     elif a.job == "merge-feed":
         run_merge_feed(spark, a.prices, a.updates, a.out)
     elif a.job == "clean-listings":

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import cleaning
 from tickwise.operators.ingest import parse_price_lines, rejected_price_lines as rejected
-from tickwise.plans import (approx, comovement, delivery, feed_quality, growth, models, profiling, sectors,
-                            signals, trends)
+from tickwise.plans import (approx, comovement, delivery, feed_quality, growth, models, profiling, refresh,
+                            sectors, signals, trends)
 from tickwise.session import run_folder
 from tickwise.sources.partitioned import partition_by_year, read_year_range
 from tickwise.sources.tables import read_table
@@ -274,6 +274,13 @@ def prices_in_year_range(spark, root):
     return read_year_range(spark, out, 2016, 2018)
 
 
+def refresh_sector_report(spark, root):
+    history = run_folder(spark, "prices_by_year")
+    partition_by_year(_prices(spark, root), history, min_year=0)
+    return refresh.refresh_sector_report(spark, history, _lines(spark, root), _listings(spark, root),
+                                         run_folder(spark, "sector_refresh"))
+
+
 def publish_report_tables(spark, root):
     from tickwise.jobs import publish_reports
     out = run_folder(spark, "published")
