@@ -60,13 +60,13 @@ COMPANY = st.tuples(st.sampled_from(["n1", "n2", "n3", "n4", "n5"]),
 
 @settings(max_examples=20, deadline=None)
 @given(companies=st.lists(COMPANY, max_size=15, unique_by=lambda c: (c[0], c[1])),
-       split=st.sampled_from([1, 2, 3, 5]))
-def test_salted_pairs_match_brute_force(spark, companies, split):
+       part_size=st.sampled_from([1, 2, 3, 5]))
+def test_pairs_match_brute_force(spark, companies, part_size):
     from itertools import combinations
     from tickwise.plans.trends import match_trends
     df = spark.createDataFrame(companies, "name string, sector string, pct_2016 long, "
                                           "pct_2017 long, pct_2018 long")
-    got = sorted(tuple(r) for r in match_trends(df, split=split).collect())
+    got = sorted(tuple(r) for r in match_trends(df, part_size=part_size).collect())
     expected = []
     for a, b in combinations(companies, 2):
         a, b = sorted([a, b])

@@ -91,7 +91,7 @@ def test_multi_sector_and_exchange_companies(spark, odd):
     assert got_multi == multi
 
 
-def test_salted_join_on_a_hot_key_gives_each_pair_once(spark):
+def test_join_on_a_hot_key_gives_each_pair_once(spark):
     from itertools import combinations
     from tickwise.plans.trends import match_trends
     # Made-up companies: a third share one trend, the rest are spread out.
@@ -99,8 +99,8 @@ def test_salted_join_on_a_hot_key_gives_each_pair_once(spark):
     rows += [(f"d{i:03d}", f"s{i % 5}", i, i % 7, 1) for i in range(120)]
     df = spark.createDataFrame(rows, "name string, sector string, pct_2016 long, "
                                      "pct_2017 long, pct_2018 long")
-    for split in (1, 3, 8):
-        got = sorted((r["name1"], r["name2"]) for r in match_trends(df, split=split).collect())
+    for part_size in (10, 25, 1000):
+        got = sorted((r["name1"], r["name2"]) for r in match_trends(df, part_size=part_size).collect())
         expected = sorted((a[0], b[0]) for a, b in combinations(sorted(rows), 2)
                           if a[2:] == b[2:] and a[1] != b[1] and a[0] < b[0])
         assert got == expected
