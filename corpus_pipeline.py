@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm import jaccard_join, phrase_index, quality_classifier, repeated_text, source_mixing
-from tickwise.llm.queries import table, trusted_documents
+from tickwise.llm.queries import table, toxic_documents, trusted_documents
 from tickwise.session import run_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that read unlike trusted text of their language."""
-    judged = quality_classifier.classify(docs, trusted_documents(spark, folder))
+    """Drop the documents that read unlike trusted text of their language or have toxic passages."""
+    judged = quality_classifier.classify(docs, trusted_documents(spark, folder),
+                                         toxic_ids=toxic_documents(spark, folder))
     return judged.where("kept").select(docs.columns)
 
 

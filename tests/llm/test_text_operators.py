@@ -25,8 +25,8 @@ from tickwise.llm import (
     token_counts,
 )
 from tickwise.llm.arrays import mix
-from tickwise.llm.components import connected_components
 from tickwise.llm.suffix_groups import suffix_array
+from tickwise.operators.components import connected_components
 
 from .conftest import prose
 
@@ -144,6 +144,22 @@ def test_perplexity_rejects_noise_and_keeps_prose(spark):
     assert [got[i]["kept"] for i in (2000, 2001, 2002)] == [False, False, True]
 
 
+def test_one_insult_in_a_long_text_is_enough(spark):
+    def text(i: int, insult: str = "") -> str:
+        found = prose(i, 200).split()
+        return " ".join([*found[:i % 200], *insult.split(), *found[i % 200:]])
+
+    # Made-up insults, two words in two hundred.
+    rude = ["you idiot", "utter scum", "pathetic clown"]
+    docs = spark.createDataFrame([(i, text(i), "en") for i in range(300)] +
+                                 [(1000 + i, text(1000 + i, rude[i % 3]), "en") for i in range(90)],
+                                 "doc_id long, text string, lang string")
+    trusted, toxic = docs.where("doc_id < 200").select("doc_id"), docs.where("doc_id between 1000 and 1059").select("doc_id")
+    got = by_id(quality_classifier.classify(docs, trusted, toxic_ids=toxic))
+    assert sum(got[i]["kept"] for i in range(200, 300)) >= 98
+    assert not any(got[i]["kept"] for i in range(1060, 1090))
+
+
 def test_smoothed_probabilities_add_up():
     rng = np.random.default_rng(3)
     codes, counts = np.unique(rng.integers(0, 6, (4000, 3)) @ [4096, 64, 1], return_counts=True)

@@ -6,6 +6,11 @@ shards of n-gram codes.  Characters fall into 64 classes, so the probabilities
 of all possible n-grams fit one table of fixed size, in which every n-gram of a
 document is looked up.  A document is rejected if its perplexity is above the
 limit of its language, a quantile of the trusted documents' own values.
+
+A second model is trained on text known to be toxic.  A few insults hardly move
+the mean of a long text, so the two models are compared passage by passage: a
+document is also rejected if one of its passages is likelier under the toxic
+model by more than trusted documents, kept out of training, reach.
 """
 
 from __future__ import annotations
@@ -28,6 +33,8 @@ QUANTILE = 0.995
 # typical text came with it.
 ADDED_CHARS = 100
 SLACK = 1.1  # a limit lies this factor above the quantile, so that clean text near it stays
+PASSAGE = 24  # n-grams over which the two models are compared, about an insult and its surroundings
+HELD_OUT = 5  # one trusted document in so many trains no model, but sets the limit of toxicity
 
 
 def character_classes() -> np.ndarray:
@@ -103,11 +110,11 @@ def smoothed(codes: np.ndarray, counts: np.ndarray, order: int = ORDER) -> np.nd
     return table
 
 
-def train(trusted: DataFrame) -> Broadcast:
-    """Log-probability table of a model of ``trusted`` (text): 32 MB, whatever the size of the corpus."""
-    found = count_ngrams(trusted).toPandas()
+def train(texts: DataFrame) -> np.ndarray:
+    """Log-probability table of a model of ``texts`` (text): 32 MB, whatever the size of the corpus."""
+    found = count_ngrams(texts).toPandas()
     table = smoothed(found["code"].to_numpy(np.int64), found["count"].to_numpy(np.int64))
-    return trusted.sparkSession.sparkContext.broadcast(np.log(table, out=table).astype(np.float16))
+    return np.log(table, out=table).astype(np.float16)
 
 
 def perplexity(shared: Broadcast, text: str = "text") -> Column:
@@ -129,6 +136,34 @@ def perplexity(shared: Broadcast, text: str = "text") -> Column:
     return score(F.col(text))
 
 
+def toxicity(shared: Broadcast, text: str = "text") -> Column:
+    """Column with the highest perplexity ratio, trusted to toxic model, of a passage; null for texts
+    shorter than an n-gram.
+
+    ``shared`` has the log ratio of the two models for every n-gram.  A text
+    shorter than a passage counts as filled up with neutral n-grams.
+    """
+
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in texts:
+            out = []
+            for _, data, offsets in pieces([pa.RecordBatch.from_arrays([column], ["text"])]):
+                total = np.append(0, np.cumsum(shared.value[ngram_codes(data)], dtype=np.float64))
+                first, last = _starts(offsets)
+                n = last - first
+                values, filled = np.zeros(len(n)), n > 0
+                if filled.any():
+                    row_at = np.cumsum(n) - n
+                    start = np.arange(n.sum()) + np.repeat(first - row_at, n)
+                    gain = total[np.minimum(start + PASSAGE, np.repeat(last, n))] - total[start]
+                    values[filled] = np.maximum.reduceat(gain, row_at[filled])
+                out.append(pa.array(np.exp(values / PASSAGE), pa.float64(), mask=~filled))
+            yield pa.concat_arrays(out) if out else pa.array([], pa.float64())
+
+    return score(F.col(text))
+
+
 def bounded_sample(labelled: DataFrame, rows: int = TRUSTED) -> DataFrame:
     """About ``rows`` of the labelled documents, picked by a hash of their id; all if there are fewer."""
     count = labelled.count()
@@ -151,24 +186,38 @@ def _quantiles(measured: DataFrame, value: Column, share: float) -> dict:
     return {(r["lang"], r["pooled"]): r["q"] for r in rows}
 
 
-def classify(docs: DataFrame, trusted_ids: DataFrame, sample: int = TRUSTED) -> DataFrame:
-    """Every row of ``docs`` (doc_id, text, lang, ...) with ``perplexity``, ``limit`` and ``kept``.
+def classify(docs: DataFrame, trusted_ids: DataFrame, sample: int = TRUSTED,
+             toxic_ids: DataFrame | None = None) -> DataFrame:
+    """Every row of ``docs`` (doc_id, text, lang, ...) with ``perplexity``, ``limit``, ``toxicity``,
+    ``toxicity_limit`` and ``kept``.
 
-    ``trusted_ids`` (doc_id) names documents known to be good.  A language
-    without trusted documents, or a null one, is held to the limit of all
-    trusted documents together.  ``limit`` holds for the perplexity of the
-    text and ADDED_CHARS typical characters.  A text too short for an n-gram
-    is kept, a null or empty one is not.  Without trusted documents every
-    text is kept.  Columns named like the three results are replaced.
+    ``trusted_ids`` (doc_id) names documents known to be good, ``toxic_ids``
+    documents known to be toxic; without these nothing is rejected as toxic
+    and both toxicity columns are null.  A language without trusted documents,
+    or a null one, is held to the limit of all trusted documents together.
+    ``limit`` holds for the perplexity of the text and ADDED_CHARS typical
+    characters.  A text too short for an n-gram is kept, a null or empty one
+    is not.  Without trusted documents every text is kept.  Columns named like
+    the results are replaced.
     """
-    bound_batches(docs.sparkSession)
-    docs = docs.drop("perplexity", "limit", "kept")
-    ids = bounded_sample(trusted_ids.select("doc_id").distinct(), sample)
-    trusted = (docs.select("doc_id", "text", "lang").join(F.broadcast(ids), "doc_id").select("text", "lang")
-               .checkpoint())
-    table = train(trusted)
-    measured = (trusted.select("lang", "text", perplexity(table).alias("perplexity"))
-                .where("perplexity is not null").select("lang", "perplexity", F.octet_length("text").alias("n"))
+    spark = docs.sparkSession
+    bound_batches(spark)
+    docs = docs.drop("perplexity", "limit", "toxicity", "toxicity_limit", "kept")
+
+    def texts(ids: DataFrame) -> DataFrame:
+        ids = bounded_sample(ids.select("doc_id").distinct(), sample)
+        return docs.select("doc_id", "text", "lang").join(F.broadcast(ids), "doc_id").checkpoint()
+
+    trusted = texts(trusted_ids)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT == 0
+    clean = train(trusted.where(~held_out))
+    table, toxic = spark.sparkContext.broadcast(clean), F.lit(None).cast("double")
+    if toxic_ids is not None and not (known := texts(toxic_ids)).isEmpty():
+        toxic = toxicity(spark.sparkContext.broadcast(train(known) - clean))
+    measured = (trusted.select("lang", "text", perplexity(table).alias("perplexity"), toxic.alias("toxicity"),
+                               held_out.alias("held_out"))
+                .where("perplexity is not null")
+                .select("lang", "perplexity", "toxicity", "held_out", F.octet_length("text").alias("n"))
                 .checkpoint())
     typical = _quantiles(measured, F.col("perplexity"), 0.5)
 
@@ -177,7 +226,10 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, sample: int = TRUSTED) ->
         return F.exp((F.log("perplexity") * n + usual * ADDED_CHARS) / (n + ADDED_CHARS))
 
     limits = {k: q * SLACK for k, q in _quantiles(measured, steadied(F.col("n")), QUANTILE).items() if q}
-    docs = docs.withColumn("perplexity", perplexity(table)).withColumn(
-        "limit", _by_language(limits, F.col("lang")))
+    most = measured.where("held_out").agg(F.percentile_approx("toxicity", QUANTILE, 10_000)).first()[0]
+    docs = docs.withColumns({
+        "perplexity": perplexity(table), "limit": _by_language(limits, F.col("lang")),
+        "toxicity": toxic, "toxicity_limit": F.lit(most and most * SLACK).cast("double")})
     below = F.coalesce(steadied(F.octet_length("text")) <= F.col("limit"), F.lit(True))
-    return docs.withColumn("kept", below & (F.coalesce(F.octet_length("text"), F.lit(0)) > 0))
+    harmless = F.coalesce(F.col("toxicity") <= F.col("toxicity_limit"), F.lit(True))
+    return docs.withColumn("kept", below & harmless & (F.coalesce(F.octet_length("text"), F.lit(0)) > 0))

@@ -95,10 +95,16 @@ def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id"))
 
 
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of the documents that are labelled toxic."""
+    return table(spark, folder, "labels").where("toxic = 1").select("doc_id")
+
+
 def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
-    """Perplexity of every document under the model of trusted text, and whether it is kept."""
+    """Perplexity and toxicity of every document under models of labelled text, and whether it is kept."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
-    return quality_classifier.classify(docs, trusted_documents(spark, folder)).drop("text")
+    return quality_classifier.classify(docs, trusted_documents(spark, folder),
+                                       toxic_ids=toxic_documents(spark, folder)).drop("text")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
