@@ -160,6 +160,18 @@ def test_one_insult_in_a_long_text_is_enough(spark):
     assert not any(got[i]["kept"] for i in range(1060, 1090))
 
 
+def test_clean_text_of_a_rare_language_stays(spark):
+    # A made-up second language: the same words with their letters moved along the alphabet.
+    moved = str.maketrans("abcdefghijklmnopqrstuvwxyz", "nopqrstuvwxyzabcdefghijklm")
+    docs = spark.createDataFrame(
+        [(i, prose(i, 40), "en") for i in range(3000)] +
+        [(5000 + i, prose(5000 + i, 40).translate(moved), "xx") for i in range(160)], "doc_id long, text string, lang string")
+    trusted = docs.where("doc_id < 2900 or doc_id between 5000 and 5059").select("doc_id")
+    got = by_id(quality_classifier.classify(docs, trusted, sample=100))
+    assert sum(got[i]["kept"] for i in range(5060, 5160)) >= 98
+    assert sum(got[i]["kept"] for i in range(2900, 3000)) >= 98
+
+
 def test_smoothed_probabilities_add_up():
     rng = np.random.default_rng(3)
     codes, counts = np.unique(rng.integers(0, 6, (4000, 3)) @ [4096, 64, 1], return_counts=True)

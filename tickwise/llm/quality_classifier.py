@@ -1,11 +1,12 @@
 """Quality classification by perplexity under a model of trusted text.
 
 An interpolated modified Kneser-Ney model over character n-grams is trained on
-a bounded sample of trusted documents.  Its counts are summed by Spark in
+a bounded sample of trusted documents of each language.  Its counts are summed by Spark in
 shards of n-gram codes.  Characters fall into 64 classes, so the probabilities
 of all possible n-grams fit one table of fixed size, in which every n-gram of a
 document is looked up.  A document is rejected if its perplexity is above the
-limit of its language, a quantile of the trusted documents' own values.
+limit of its language, a quantile over all trusted documents that did not train
+the model.
 
 A second model is trained on text known to be toxic.  A few insults hardly move
 the mean of a long text, so the two models are compared passage by passage: a
@@ -27,14 +28,17 @@ from .arrays import pieces
 from .exchange import bound_batches
 
 ORDER, CLASSES = 4, 64
-TRUSTED = 20_000  # trusted documents that a model is trained on, at most about so many
+TRUSTED = 20_000  # documents of each language that a model is trained on, at most about so many
 QUANTILE = 0.995
 # A short text's perplexity varies by chance: judge each as if so many characters of
 # typical text came with it.
 ADDED_CHARS = 100
 SLACK = 1.1  # a limit lies this factor above the quantile, so that clean text near it stays
 PASSAGE = 24  # n-grams over which the two models are compared, about an insult and its surroundings
-HELD_OUT = 5  # one trusted document in so many trains no model, but sets the limit of toxicity
+HELD_OUT = 0.2  # at least this share of the trusted documents trains no model, but sets the limits
+# With fewer documents a language's own quantile says little: the spread of all languages counts too.
+ENOUGH = 200
+SCORED_BYTES = 1 << 18  # of text at once: scoring takes some 60 bytes of memory for each
 
 
 def character_classes() -> np.ndarray:
@@ -124,7 +128,7 @@ def perplexity(shared: Broadcast, text: str = "text") -> Column:
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in texts:
             out = []
-            for _, data, offsets in pieces([pa.RecordBatch.from_arrays([column], ["text"])]):
+            for _, data, offsets in pieces([pa.RecordBatch.from_arrays([column], ["text"])], limit=SCORED_BYTES):
                 total = np.append(0, np.cumsum(shared.value[ngram_codes(data)], dtype=np.float64))
                 first, last = _starts(offsets)
                 n = last - first
@@ -148,7 +152,7 @@ def toxicity(shared: Broadcast, text: str = "text") -> Column:
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in texts:
             out = []
-            for _, data, offsets in pieces([pa.RecordBatch.from_arrays([column], ["text"])]):
+            for _, data, offsets in pieces([pa.RecordBatch.from_arrays([column], ["text"])], limit=SCORED_BYTES):
                 total = np.append(0, np.cumsum(shared.value[ngram_codes(data)], dtype=np.float64))
                 first, last = _starts(offsets)
                 n = last - first
@@ -164,26 +168,48 @@ def toxicity(shared: Broadcast, text: str = "text") -> Column:
     return score(F.col(text))
 
 
-def bounded_sample(labelled: DataFrame, rows: int = TRUSTED) -> DataFrame:
-    """About ``rows`` of the labelled documents, picked by a hash of their id; all if there are fewer."""
-    count = labelled.count()
+def training_share(labelled: DataFrame, rows: int, most: float) -> DataFrame:
+    """``labelled`` (doc_id, lang) with ``trains``: true for about ``rows`` documents of each language,
+    picked by a hash of their id, and for no more than the share ``most``."""
+    share = labelled.groupBy(F.col("lang").alias("of")).agg(F.least(F.lit(most), rows / F.count("*")).alias("share"))
     place = F.xxhash64("doc_id").bitwiseAND((1 << 30) - 1) / float(1 << 30)
-    return labelled.where(place < rows / max(count, 1))
+    return (labelled.join(share, F.col("lang").eqNullSafe(F.col("of")))
+            .select("doc_id", "lang", (place < F.col("share")).alias("trains")))
 
 
-def _by_language(values: dict, lang: Column) -> Column:
-    """The value of each language; that of all languages for one without its own."""
-    out = F.lit(values.get((None, 1))).cast("double")
-    for (name, pooled), value in sorted(values.items(), key=str):
-        if name is not None and not pooled:
-            out = F.when(lang == name, F.lit(value)).otherwise(out)
-    return out
+def language_limits(measured: DataFrame) -> tuple[DataFrame, dict]:
+    """(lang, typical, limit, toxicity_limit) of each language, and the values of all languages together.
 
-
-def _quantiles(measured: DataFrame, value: Column, share: float) -> dict:
-    rows = measured.rollup("lang").agg(F.grouping("lang").alias("pooled"),
-                                       F.percentile_approx(value, share, 10_000).alias("q")).collect()
-    return {(r["lang"], r["pooled"]): r["q"] for r in rows}
+    ``measured`` has lang, n (bytes), perplexity, toxicity and trains of all trusted
+    documents.  Those that trained the model only give the typical value of a
+    language that has no others.
+    """
+    held_out = lambda c: F.when(~F.col("trains"), c)
+    middle = F.coalesce(F.percentile_approx(held_out(F.col("perplexity")), 0.5, 10_000),
+                        F.percentile_approx("perplexity", 0.5, 10_000))
+    typical = measured.groupBy(F.col("lang").alias("of")).agg(middle.alias("typical"))
+    value = steadied(F.col("perplexity"), F.col("n"), F.col("typical"))
+    high = lambda c: F.percentile_approx(held_out(c), QUANTILE, 10_000)
+    found = (measured.join(typical, F.col("lang").eqNullSafe(F.col("of")))
+             .rollup("lang").agg(F.grouping("lang").alias("pooled"), F.count(held_out(F.lit(1))).alias("k"), middle.alias("typical"),
+                                 high(value).alias("high"), high(value / F.col("typical")).alias("spread"),
+                                 high(F.col("toxicity")).alias("toxicity")).checkpoint())
+    every = found.where("pooled = 1").first()
+    every = every.asDict() if every else dict.fromkeys(("typical", "high", "spread", "toxicity"))
+
+    def wide(name: str) -> Column:
+        return F.when(F.col("k") < ENOUGH, F.greatest(name, F.lit(every[name]))).otherwise(F.col(name))
+
+    return (found.where("pooled = 0 and lang is not null")
+            .select("lang", "typical", (F.col("typical") * wide("spread") * SLACK).alias("limit"),
+                    (wide("toxicity") * SLACK).alias("toxicity_limit")),
+            {"typical": every["typical"], "limit": every["high"] and every["high"] * SLACK,
+             "toxicity_limit": every["toxicity"] and every["toxicity"] * SLACK})
+
+
+def steadied(value: Column, n: Column, typical: Column) -> Column:
+    """Perplexity of a text of ``n`` bytes and ADDED_CHARS typical ones."""
+    return F.exp((F.log(value) * n + F.log(typical) * ADDED_CHARS) / (n + ADDED_CHARS))
 
 
 def classify(docs: DataFrame, trusted_ids: DataFrame, sample: int = TRUSTED,
@@ -204,32 +230,28 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, sample: int = TRUSTED,
     bound_batches(spark)
     docs = docs.drop("perplexity", "limit", "toxicity", "toxicity_limit", "kept")
 
-    def texts(ids: DataFrame) -> DataFrame:
-        ids = bounded_sample(ids.select("doc_id").distinct(), sample)
-        return docs.select("doc_id", "text", "lang").join(F.broadcast(ids), "doc_id").checkpoint()
-
-    trusted = texts(trusted_ids)
-    held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT == 0
-    clean = train(trusted.where(~held_out))
-    table, toxic = spark.sparkContext.broadcast(clean), F.lit(None).cast("double")
-    if toxic_ids is not None and not (known := texts(toxic_ids)).isEmpty():
-        toxic = toxicity(spark.sparkContext.broadcast(train(known) - clean))
-    measured = (trusted.select("lang", "text", perplexity(table).alias("perplexity"), toxic.alias("toxicity"),
-                               held_out.alias("held_out"))
-                .where("perplexity is not null")
-                .select("lang", "perplexity", "toxicity", "held_out", F.octet_length("text").alias("n"))
-                .checkpoint())
-    typical = _quantiles(measured, F.col("perplexity"), 0.5)
-
-    def steadied(n: Column) -> Column:
-        usual = F.log(_by_language(typical, F.col("lang")))
-        return F.exp((F.log("perplexity") * n + usual * ADDED_CHARS) / (n + ADDED_CHARS))
-
-    limits = {k: q * SLACK for k, q in _quantiles(measured, steadied(F.col("n")), QUANTILE).items() if q}
-    most = measured.where("held_out").agg(F.percentile_approx("toxicity", QUANTILE, 10_000)).first()[0]
-    docs = docs.withColumns({
-        "perplexity": perplexity(table), "limit": _by_language(limits, F.col("lang")),
-        "toxicity": toxic, "toxicity_limit": F.lit(most and most * SLACK).cast("double")})
-    below = F.coalesce(steadied(F.octet_length("text")) <= F.col("limit"), F.lit(True))
-    harmless = F.coalesce(F.col("toxicity") <= F.col("toxicity_limit"), F.lit(True))
-    return docs.withColumn("kept", below & harmless & (F.coalesce(F.octet_length("text"), F.lit(0)) > 0))
+    def labelled(ids: DataFrame, most: float) -> DataFrame:
+        known = docs.select("doc_id", "lang").join(ids.select("doc_id").distinct(), "doc_id")
+        return training_share(known, sample, most).checkpoint()
+
+    def model(known: DataFrame) -> np.ndarray:
+        return train(docs.select("doc_id", "text").join(F.broadcast(known.where("trains").select("doc_id")), "doc_id"))
+
+    trusted = labelled(trusted_ids, 1 - HELD_OUT)
+    clean, toxic = model(trusted), F.lit(None).cast("double")
+    if toxic_ids is not None and not (known := labelled(toxic_ids, 1)).isEmpty():
+        toxic = toxicity(spark.sparkContext.broadcast(model(known) - clean))
+    scores = {"perplexity": perplexity(spark.sparkContext.broadcast(clean)), "toxicity": toxic}
+    # All documents are scored, then joined: so no text is shuffled.
+    measured = (docs.select("doc_id", F.octet_length("text").alias("n"), *(c.alias(k) for k, c in scores.items()))
+                .join(trusted, "doc_id").where("perplexity is not null"))
+    limits, every = language_limits(measured.drop("doc_id").checkpoint())
+    own = limits.select(F.col("lang").alias("_lang"), *(F.col(c).alias(f"_{c}") for c in every))
+    columns = docs.columns
+    docs = docs.withColumns(scores).join(F.broadcast(own), F.col("lang") == F.col("_lang"), "left")
+    typical, limit, toxicity_limit = (F.coalesce(f"_{c}", F.lit(v).cast("double")) for c, v in every.items())
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    below = F.coalesce(steadied(F.col("perplexity"), size, typical) <= limit, F.lit(True))
+    harmless = F.coalesce(F.col("toxicity") <= toxicity_limit, F.lit(True))
+    return docs.select(*columns, "perplexity", limit.alias("limit"), "toxicity", toxicity_limit.alias("toxicity_limit"),
+                       (below & harmless & (size > 0)).alias("kept"))
