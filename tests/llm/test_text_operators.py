@@ -100,12 +100,21 @@ def test_language_model_base_scores_and_order(odd_docs, odd_texts):
 def test_count_filter_never_underestimates():
     keys = mix(np.arange(1, 5001, dtype=np.uint64))
     counts = np.arange(1, 5001) % 40 + 1
-    bits = language_model.build_slice(keys, counts, 1 << 20)
+    bits = language_model.build_slice(keys, counts)
     known = language_model.CountFilter(bits, np.array([0, len(bits)]), 1, 1)
     assert (known.level(keys) >= language_model.levels(counts)).all()
     assert (known.level(keys) == language_model.levels(counts)).mean() > 0.95
     assert (known.level(keys + np.uint64(1)) > 0).mean() < 0.05
-    assert len(language_model.build_slice(keys, counts, 512)) <= 512
+
+
+def test_pairs_beyond_the_broadcast_bound_count_too(odd_docs):
+    learnt = F.col("doc_id") % 4 != 1
+    whole = by_id(language_model.score_documents(odd_docs, learnt))
+    for most_bytes in (0, 2000):
+        got = by_id(language_model.score_documents(odd_docs, learnt, most_bytes))
+        assert got.keys() == whole.keys()
+        for i, r in got.items():
+            assert r[:-1] == pytest.approx(whole[i][:-1]) and math.isclose(r["score"], whole[i]["score"], rel_tol=1e-9)
 
 
 def test_mix_respects_repeats_and_shares(spark):

@@ -3,9 +3,10 @@
 Counts of words and word pairs are quantised to powers of two.  An n-gram of
 level q is entered in the filter q times, once per level, and its level is read
 back by probing level after level until one is missing; errors only ever raise
-a count.  Spark counts the n-grams in hashed parts, each part builds its own
-slice of the filter, and the filter is broadcast.  Its size is bounded: where a
-slice would overflow, its rarest n-grams count as unseen.
+a count.  Spark counts the n-grams in hashed parts, and each part builds its own
+slices of the filter, as large as its n-grams need.  The slices of words are
+broadcast, and those of pairs up to a bound.  Pairs of the other slices are
+sent, with the levels of their words, to the tasks that hold these slices.
 
 Scores under plain smoothed word counts need each word's exact count.  The
 most frequent words, whose number is bounded, are broadcast with their counts;
@@ -16,9 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +31,10 @@ from .jaccard_join import RUNS, pack_runs, read_runs
 
 END = np.uint64(0x7D2F_1C35_9A4B_E681)  # stands for the end of a text, and so for what is before its start
 PROBES = 6
-FILTER_BYTES = 128 << 20
+FILTER_BYTES = 128 << 20  # of pair slices that are broadcast
 HEAD_WORDS = 1 << 17
 PAIR_WEIGHT = 0.2
+WORDS, PAIRS, SLICE = range(3)  # what a packed row holds
 
 
 def token_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,13 +68,10 @@ def _places(keys: np.ndarray, level: int | np.ndarray, probe: int, bits: np.ndar
     return (entry >> np.uint64(32)) * bits >> np.uint64(32)
 
 
-def build_slice(keys: np.ndarray, counts: np.ndarray, most_bytes: int) -> np.ndarray:
-    """The packed bits of one slice, half of them set; at most ``most_bytes``."""
-    level, least = levels(counts), 1
-    while (entries := int(level[level >= least].sum())) * PROBES / np.log(2) > most_bytes * 8:
-        least += 1
-    keys, level = keys[level >= least], level[level >= least]
-    bits = np.zeros(max(64, -int(-entries * PROBES / np.log(2) // 8) * 8), bool)
+def build_slice(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The packed bits of one slice, half of them set."""
+    level = levels(counts)
+    bits = np.zeros(max(64, -int(-int(level.sum()) * PROBES / np.log(2) // 8) * 8), bool)
     for now in range(1, int(level.max(initial=0)) + 1):
         keys, level = keys[level >= now], level[level >= now]
         for probe in range(PROBES):
@@ -100,8 +101,20 @@ class CountFilter:
         return out
 
 
-def count_filter(docs: DataFrame, most_bytes: int = FILTER_BYTES) -> tuple[CountFilter, dict[str, np.ndarray]]:
-    """Filter of the words and word pairs of ``docs`` (text), and its most frequent words with exact counts."""
+@dataclass
+class Model:
+    """What is broadcast: the filters, of pairs only the first ``near`` slices, and the most frequent
+    words with exact counts."""
+
+    words: CountFilter
+    pairs: CountFilter
+    near: int
+    head: dict[str, np.ndarray]
+
+
+def count_filter(docs: DataFrame, most_bytes: int = FILTER_BYTES) -> tuple[Model, DataFrame]:
+    """Model of the words and word pairs of ``docs`` (text), and the pair slices (part, bits) beyond
+    the ``most_bytes`` that it holds."""
     n = parts(docs.sparkSession)
     names = ["keys", "counts", "pairs"]
 
@@ -131,51 +144,60 @@ def count_filter(docs: DataFrame, most_bytes: int = FILTER_BYTES) -> tuple[Count
         counts = np.bincount(which, items["counts"], len(words)).astype(np.int64)
         pairs, often = np.unique(items["pairs"], return_counts=True)
         top = np.argsort(-counts, kind="stable")[:HEAD_WORDS // n]
-        slice_ = build_slice(np.append(words, pairs), np.append(counts, often), most_bytes // n)
         yield pa.RecordBatch.from_pylist([{
-            "part": batches[0].column(0)[0].as_py(), "bits": slice_.tobytes(), "tokens": int(counts.sum()),
+            "part": batches[0].column(0)[0].as_py(), "word_bits": build_slice(words, counts).tobytes(),
+            "bits": build_slice(pairs, often).tobytes(), "tokens": int(counts.sum()),
             "distinct": len(words), "words": words[top].tobytes(), "word_counts": counts[top].tobytes()}], pa.schema([
-                ("part", pa.int32()), ("bits", pa.binary()), ("tokens", pa.int64()), ("distinct", pa.int64()),
-                ("words", pa.binary()), ("word_counts", pa.binary())]))
+                ("part", pa.int32()), ("word_bits", pa.binary()), ("bits", pa.binary()), ("tokens", pa.int64()),
+                ("distinct", pa.int64()), ("words", pa.binary()), ("word_counts", pa.binary())]))
 
     rows = exchange(docs.select("text").mapInArrow(spread, packed_schema(names)), build,
-                    "part int, bits binary, tokens long, distinct long, words binary, word_counts binary")
-    sizes, slices, heads, tokens, distinct = np.zeros(n, np.int64), {}, [], 0, 0
-    for r in rows.toLocalIterator():
-        sizes[r["part"]], slices[r["part"]] = len(r["bits"]), np.frombuffer(r["bits"], np.uint8)
-        heads.append((np.frombuffer(r["words"], np.uint64), np.frombuffer(r["word_counts"], np.int64)))
-        tokens, distinct = tokens + r["tokens"], distinct + r["distinct"]
-    bits = np.concatenate([slices[p] for p in sorted(slices)]) if slices else np.zeros(0, np.uint8)
-    words, counts = (np.concatenate(c) for c in zip(*heads, strict=True)) if heads else (
-        np.zeros(0, np.uint64), np.zeros(0, np.int64))
-    order = np.argsort(words)
-    return (CountFilter(bits, np.append(0, np.cumsum(sizes)), tokens, distinct),
-            {"words": words[order], "counts": counts[order]})
-
-
-def token_scores(known: CountFilter, tokens: np.ndarray) -> np.ndarray:
-    """log10 probability of each token after the one before it."""
-    words, which = np.unique(tokens, return_inverse=True)
-    counts = level_counts(known.level(words))[which]
-    alone = (counts + 0.5) / (known.tokens + 0.5 * (known.distinct + 1))
-    before = np.append(level_counts(known.level(np.array([END]))), counts[:-1])
-    together = np.minimum(level_counts(known.level(pair_hashes(tokens))), before) / np.maximum(before, 1)
+                    "part int, word_bits binary, bits binary, tokens long, distinct long, words binary, "
+                    "word_counts binary").checkpoint()
+    sizes = np.zeros(n, np.int64)
+    for r in rows.select("part", F.octet_length("bits").alias("size")).collect():
+        sizes[r["part"]] = r["size"]
+    near = int(np.searchsorted(np.cumsum(sizes), most_bytes, side="right"))
+    found = sorted(rows.withColumn("bits", F.when(F.col("part") < near, F.col("bits"))).toLocalIterator(),
+                   key=lambda r: r["part"])
+    tokens, distinct = sum(r["tokens"] for r in found), sum(r["distinct"] for r in found)
+
+    def joined(name: str) -> CountFilter:
+        sizes = np.zeros(n, np.int64)
+        for r in found:
+            sizes[r["part"]] = len(r[name] or b"")
+        return CountFilter(np.frombuffer(b"".join(r[name] or b"" for r in found), np.uint8),
+                           np.append(0, np.cumsum(sizes)), tokens, distinct)
+
+    words = np.frombuffer(b"".join(r["words"] for r in found), np.uint64)
+    counts, order = np.frombuffer(b"".join(r["word_counts"] for r in found), np.int64), np.argsort(words)
+    return (Model(joined("word_bits"), joined("bits"), near, {"words": words[order], "counts": counts[order]}),
+            rows.where(F.col("part") >= near).select("part", "bits"))
+
+
+def token_scores(known: CountFilter, word: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
+    """log10 probability of tokens after the ones before them, from the levels of both and of the pair."""
+    alone = (level_counts(word) + 0.5) / (known.tokens + 0.5 * (known.distinct + 1))
+    before = level_counts(before)
+    together = np.minimum(level_counts(pair), before) / np.maximum(before, 1)
     return np.log10(PAIR_WEIGHT * together + (1 - PAIR_WEIGHT) * alone)
 
 
-def score_documents(docs: DataFrame, learnt: Column) -> DataFrame:
+def score_documents(docs: DataFrame, learnt: Column, most_bytes: int = FILTER_BYTES) -> DataFrame:
     """Scores of every document under a model of those for which ``learnt`` is true.
 
     ``docs`` has unique doc_id and text; a null text is only its end.  Returns
     doc_id, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (log10 probability under smoothed word counts) and score (under
-    the filter's word and word-pair counts).
+the filter's word and word-pair counts).  ``most_bytes`` of pair counts are
+    broadcast; the scores don't depend on it.
     """
     spark, n = docs.sparkSession, parts(docs.sparkSession)
     bound_batches(spark)
     docs = docs.select("doc_id", "text", F.coalesce(learnt, F.lit(False)).alias("learnt"))
-    known, head = count_filter(docs.where("learnt"))
-    shared = spark.sparkContext.broadcast((known, head))
+    model, far_slices = count_filter(docs.where("learnt"), most_bytes)
+    known, shared = model.words, spark.sparkContext.broadcast(model)
+    totals = CountFilter(np.zeros(0, np.uint8), np.zeros(1, np.int64), known.tokens, known.distinct)
     schema = pa.schema([("part", pa.int32()), ("source", pa.int32()), ("ids", pa.binary()), ("sizes", pa.binary()),
                         ("runs", pa.binary()), ("low", pa.binary()), ("high", pa.binary()), ("doc_id", pa.int64()),
                         ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("logs", pa.float64()),
@@ -187,13 +209,18 @@ def score_documents(docs: DataFrame, learnt: Column) -> DataFrame:
             [columns[f.name].cast(f.type) if f.name in columns else pa.nulls(rows, f.type) for f in schema], schema=schema)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, head = shared.value
-        held, size = [], 0
+        known, pairs, near, head = (getattr(shared.value, f) for f in ("words", "pairs", "near", "head"))
+        held, far_pairs, size = [], [], 0
 
         def flush():
             part, ids, flags, rest = (np.concatenate(c) for c in zip(*held, strict=True))
-            for batch in pack_runs(part, 0, ids, flags, rest.astype(np.uint32),
-                                   (rest >> np.uint64(32)).astype(np.uint16)):
+            packed = [pack_runs(part, WORDS, ids, flags, rest.astype(np.uint32),
+                                (rest >> np.uint64(32)).astype(np.uint16))]
+            if far_pairs:
+                part, ids, keys, both = (np.concatenate(c) for c in zip(*far_pairs, strict=True))
+                packed.append(pack_runs(part, PAIRS, ids, np.zeros(len(ids), np.uint32), keys.astype(np.uint32),
+                                        keys >> np.uint64(32) << np.uint64(32) | both))
+            for batch in chain(*packed):
                 yield padded(dict(zip(batch.schema.names, batch.columns, strict=True)), 1)
 
         for rows, data, offsets in pieces(batches):
@@ -204,8 +231,17 @@ def score_documents(docs: DataFrame, learnt: Column) -> DataFrame:
             logs = np.log10(head["counts"][at[frequent]] + 0.5)
             total = lambda x, r=row, c=counts: pa.array(np.bincount(r, x, len(c)))
             ids = rows.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+            words, which = np.unique(tokens, return_inverse=True)
+            word = known.level(words)[which]
+            before, both = np.append(known.level(np.array([END])), word[:-1]), pair_hashes(tokens)
+            scores = token_scores(known, word, before, pairs.level(both))
+            if near < n and (far := part_of(both, n) >= near).any():
+                scores[far] = 0
+                far_pairs.append((part_of(both[far], n), ids[row[far]], both[far],
+                                  (word[far] << 8 | before[far]).astype(np.uint64)))
+                size += 2 * far_pairs[-1][2].nbytes
             yield padded({"part": pa.array(part_of(mix(ids), n)), "doc_id": rows.column(0),
-                          "n_tokens": pa.array(counts), "score": total(token_scores(known, tokens)),
+                          "n_tokens": pa.array(counts), "score": total(scores),
                           "n_known": pa.array(np.bincount(row[frequent], minlength=len(counts))),
                           "logs": pa.array(np.bincount(row[frequent], logs, len(counts)))}, len(counts))
             rare = ~frequent
@@ -214,16 +250,32 @@ def score_documents(docs: DataFrame, learnt: Column) -> DataFrame:
             size += tokens.nbytes
             if size > FLUSH_BYTES:
                 yield from flush()
-                held, size = [], 0
+                held, far_pairs, size = [], [], 0
         if held:
             yield from flush()
 
+    def pair_sums(items: list[np.ndarray], slices: list[pa.Buffer]) -> pa.RecordBatch:
+        _, ids, _, low, high = items
+        keys = high >> np.uint64(32) << np.uint64(32) | low
+        word, before = (high >> np.uint64(8) & np.uint64(255)).astype(np.int64), (high & np.uint64(255)).astype(np.int64)
+        bits = np.frombuffer(slices[0], np.uint8) if slices else np.zeros(0, np.uint8)
+        pair = CountFilter(bits, np.array([0, len(bits)]), 0, 0).level(keys)
+        ids, row = np.unique(ids, return_inverse=True)
+        zero = pa.array(np.zeros(len(ids), np.int64))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(ids.view(np.int64)), zero, zero, zero.cast(pa.float64()),
+             pa.array(np.bincount(row, token_scores(totals, word, before, pair), len(ids)))],
+            [c.split()[0] for c in sums.split(", ")])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = []
+        packed = {WORDS: [], PAIRS: [], SLICE: []}
         for batch in batches:
             yield batch.filter(batch.column(7).is_valid()).select(range(7, 12))
-            packed.append(batch.filter(batch.column(7).is_null()).select(range(7)))
-        items = read_runs(packed, np.uint16)
+            for source, rows in packed.items():
+                rows.append(batch.filter(pc.equal(batch.column(1), source)).select(range(7)))
+        if (items := read_runs(packed[PAIRS], np.uint64)) is not None:
+            yield pair_sums(items, [x.as_buffer() for batch in packed[SLICE] for x in batch.column(5)])
+        items = read_runs(packed[WORDS], np.uint16)
         if items is None:
             return
         _, ids, learnt, low, high = items
@@ -237,7 +289,11 @@ def score_documents(docs: DataFrame, learnt: Column) -> DataFrame:
              pa.array(np.bincount(row, np.log10(counts + 0.5), len(ids))), pa.array(zero)],
             [c.split()[0] for c in sums.split(", ")])
 
-    both = exchange(docs.mapInArrow(score, f"{RUNS}, {sums}"), count, sums)
+    rows = docs.mapInArrow(score, f"{RUNS}, {sums}")
+    if model.near < n:
+        rows = rows.unionByName(far_slices.select("part", F.lit(SLICE).alias("source"), F.col("bits").alias("low")),
+                                allowMissingColumns=True)
+    both = exchange(rows, count, sums)
     base = np.log10(known.tokens + 0.5 * (known.distinct + 1))
     return (both.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "logs", "score")))
             .select("doc_id", "n_tokens", "n_known", F.lit(known.tokens).cast("long").alias("train_tokens"),
