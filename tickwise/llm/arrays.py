@@ -56,6 +56,26 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text",
     give_back_memory()
 
 
+def text_runs(batches: Iterator[pa.RecordBatch], space: np.ndarray, column: str = "text", limit: int = PIECE_BYTES
+              ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, bool]]:
+    """``pieces`` for work on words: (rows, bytes, offsets, more), where a long text comes in runs.
+
+    A text over ``limit`` bytes is cut in front of bytes in ``space``, so no word is split; ``more``
+    says that further runs of the same row follow.
+    """
+    for rows, data, offsets in pieces(batches, column, limit):
+        at = 0
+        while len(data) - at > limit:
+            after = data[at + limit:]
+            step = next((i + int(np.argmax(space[after[i:i + limit]])) for i in range(0, len(after), limit)
+                         if space[after[i:i + limit]].any()), None)
+            if step is None:
+                break
+            yield rows, data[at:at + limit + step], np.array([0, limit + step]), True
+            at += limit + step
+        yield rows, data[at:], offsets if at == 0 else np.array([0, len(data) - at]), False
+
+
 def give_back_memory() -> None:
     """Return freed memory to the system: a Python worker outlives its task and waits for others."""
     pa.default_memory_pool().release_unused()

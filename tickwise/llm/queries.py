@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import (
+    embedding_graph,
     jaccard_join,
     language_id,
     language_model,
+    lexical_search,
     phrase_index,
     quality_classifier,
     quality_rules,
     repeated_text,
     source_mixing,
     token_counts,
+    whitening,
 )
 
 TOKEN_LIMIT = 2048
@@ -120,3 +123,45 @@ def document_language_model_scores(spark: SparkSession, folder: str) -> DataFram
     docs = table(spark, folder, "documents").select("doc_id", "text")
     scores = language_model.score_documents(docs, _fold(5) != 1)
     return scores.select("doc_id", (_fold(5) == 1).alias("held_out"), *scores.columns[1:])
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to see where its answers may stem from."""
+    return (lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=10)
+            .select("item_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the corpus's eight main directions, each scaled to variance 1.
+
+    Numbers are first brought to a grid of 1/1024, so that distances from the
+    mean (``deviation``, times the number of vectors, squared) are exact; one
+    too large for a long is null.
+    """
+    rows = table(spark, folder, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000).alias("x"),
+        F.coalesce(F.forall("embedding", lambda c: c.isNotNull() & (F.abs(c) < float("inf"))), F.lit(False)).alias("fine"))
+    rows, found = whitening.whiten(rows.where("fine"), "x")
+    if found is None:
+        size, n, sums, values = 0, 0, [], []
+    else:
+        values = sorted(found.values, reverse=True)[:8]
+        size, n, sums = len(values), found.n, found.sums.astype(int).tolist()
+    error = whitening.identity_error(rows, size)
+    apart = F.transform(F.arrays_zip("x", F.lit(sums).cast("array<long>").alias("s")),
+                        lambda p: (p["x"] * n - p["s"]).cast("decimal(18,0)"))
+    squares = F.transform(apart, lambda d: d * d)
+    deviation = F.aggregate(squares, F.lit(0).cast("decimal(38,0)"),
+                            lambda a, b: (a + b).cast("decimal(38,0)")).try_cast("long")
+    share = F.lit([float(v / found.values.sum()) for v in values] if values else []).cast("array<double>")
+    return (rows.select("vec_id", F.posexplode("whitened").alias("place", "whitened"), deviation.alias("deviation"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation",
+                    "whitened", F.get(share, F.col("place")).alias("explained"), F.lit(error).alias("identity_error")))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every embedding among those of its label: cosine of 0.98 or more."""
+    rows = table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    return (embedding_graph.similar_vectors(rows, "embedding", least=0.98)
+            .select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"),
+                    "audited_recall"))
