@@ -314,3 +314,55 @@ def test_empty_tables(spark, odd_docs):
         assert df.count() == 0
     assert not any(r["n_hit"] for r in phrase_index.contamination(odd_docs, items).collect())
     assert by_id(language_id.predict_languages(odd_docs, language_id.fit_language_model(none)))[5]["lang_pred"] == "und"
+
+
+def test_repeats_in_a_text_of_many_parts(spark, monkeypatch):
+    """Passages that lie across the borders of parts are found as well."""
+    monkeypatch.setattr(repeated_text, "SEARCHED_BYTES", 5000)
+    long = prose(11, 9000)
+    texts = {1: long, 2: prose(12, 50) + long[4800:5400] + prose(13, 50), 3: long[20_000:20_401], 4: prose(14, 3000)}
+    got = by_id(repeated_text.remove_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
+    seen = collections.Counter(t[k:k + 400] for t in texts.values() for k in range(len(t) - 399))
+    for i, text in texts.items():
+        gone = set()
+        for k in range(len(text) - 399):
+            if seen[text[k:k + 400]] > 1:
+                gone.update(range(k, k + 400))
+        assert bytes(got[i]["kept"]).decode() == "".join(c for k, c in enumerate(text) if k not in gone)
+    assert got[1]["n_removed"] > 1000 and got[4]["n_removed"] == 0
+
+
+def test_cuts_leave_whole_characters(spark):
+    # Made-up texts: the author's own replacement mark stays, and what a cut leaves of a character goes.
+    shared = "é" + prose(21, 60)
+    docs = spark.createDataFrame([(1, "own � mark è" + shared[1:]), (2, "né" + shared[1:])], "doc_id long, text string")
+    got = by_id(repeated_text.remove_repeats(docs, 100, characters=True))
+    assert bytes(got[1]["kept"]).decode() == "own � mark è" and bytes(got[2]["kept"]).decode() == "né"
+    pair = spark.createDataFrame([(1, "own � Ã©" + shared), (2, "x é" + shared)], "doc_id long, text string")
+    kept = {i: bytes(r["kept"]).decode() for i, r in by_id(repeated_text.remove_repeats(pair, 100, characters=True)).items()}
+    assert kept == {1: "own � Ã", 2: "x "}  # they share the second byte of the character before, too
+
+
+def test_mix_beyond_its_repeats_is_refused(spark):
+    docs = spark.createDataFrame([(i, prose(i, 20), "ab"[i % 2]) for i in range(20)],
+                                 "doc_id long, text string, source string")
+    with pytest.raises(ValueError, match="repeats"):
+        source_mixing.mix_sources(docs, repeats=2.0, budget=5.0)
+    for c in ("cut", "left", "passes", "whole", "total", "share", "slot", "draw"):
+        docs = docs.withColumn(c, F.lit(c))
+    mixed = source_mixing.mix_sources(docs, repeats=2.0, budget=2.0).collect()
+    assert len(mixed) == 40 and all(r["cut"] == "cut" and r["whole"] == "whole" for r in mixed)
+
+
+def test_vocabularies_with_other_rules_are_refused(spark):
+    with open(tokenizer_path("byte_bpe_50k.json"), encoding="utf-8") as file, pytest.raises(ValueError, match="rules"):
+        token_counts.WordCounter(file.read())
+
+
+def test_stop_words_are_asked_of_known_languages_only(spark):
+    russian = "Мороз и солнце день чудесный ещё ты дремлешь друг прелестный пора красавица проснись " * 6
+    docs = spark.createDataFrame([(1, russian, "ru"), (2, russian, "en"), (3, russian, None),
+                                  (4, "the sun and the frost are in this day " * 9, "en")],
+                                 "doc_id long, text string, lang string")
+    kept = quality_rules.with_text_measures(docs).where(quality_rules.compile_rules(lang="lang")).collect()
+    assert {r["doc_id"] for r in kept} == {1, 4}

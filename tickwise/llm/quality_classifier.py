@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import pieces
-from .exchange import bound_batches
+from .exchange import bound_batches, stored
 
 ORDER, CLASSES = 4, 64
 TRUSTED = 20_000  # documents of each language that a model is trained on, at most about so many
@@ -214,8 +214,8 @@ def steadied(value: Column, n: Column, typical: Column) -> Column:
 
 def classify(docs: DataFrame, trusted_ids: DataFrame, sample: int = TRUSTED,
              toxic_ids: DataFrame | None = None) -> DataFrame:
-    """Every row of ``docs`` (doc_id, text, lang, ...) with ``perplexity``, ``limit``, ``toxicity``,
-    ``toxicity_limit`` and ``kept``.
+    """Every row of ``docs`` (doc_id, text, lang, ...), but for its text, with ``perplexity``, ``limit``,
+    ``toxicity``, ``toxicity_limit`` and ``kept``.
 
     ``trusted_ids`` (doc_id) names documents known to be good, ``toxic_ids``
     documents known to be toxic; without these nothing is rejected as toxic
@@ -239,19 +239,22 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, sample: int = TRUSTED,
 
     trusted = labelled(trusted_ids, 1 - HELD_OUT)
     clean, toxic = model(trusted), F.lit(None).cast("double")
+    shared = [spark.sparkContext.broadcast(clean)]
     if toxic_ids is not None and not (known := labelled(toxic_ids, 1)).isEmpty():
-        toxic = toxicity(spark.sparkContext.broadcast(model(known) - clean))
-    scores = {"perplexity": perplexity(spark.sparkContext.broadcast(clean)), "toxicity": toxic}
-    # All documents are scored, then joined: so no text is shuffled.
-    measured = (docs.select("doc_id", F.octet_length("text").alias("n"), *(c.alias(k) for k, c in scores.items()))
+        shared.append(spark.sparkContext.broadcast(model(known) - clean))
+        toxic = toxicity(shared[1])
+    columns = [c for c in docs.columns if c != "text"]
+    scored = stored(docs.select(*columns, F.coalesce(F.octet_length("text"), F.lit(0)).alias("_size"),
+                                perplexity(shared[0]).alias("perplexity"), toxic.alias("toxicity")), "document-scores")
+    for table in shared:  # later jobs need the memory
+        table.destroy()
+    measured = (scored.select("doc_id", F.col("_size").alias("n"), "perplexity", "toxicity")
                 .join(trusted, "doc_id").where("perplexity is not null"))
     limits, every = language_limits(measured.drop("doc_id").checkpoint())
     own = limits.select(F.col("lang").alias("_lang"), *(F.col(c).alias(f"_{c}") for c in every))
-    columns = docs.columns
-    docs = docs.withColumns(scores).join(F.broadcast(own), F.col("lang") == F.col("_lang"), "left")
+    scored = scored.join(F.broadcast(own), F.col("lang") == F.col("_lang"), "left")
     typical, limit, toxicity_limit = (F.coalesce(f"_{c}", F.lit(v).cast("double")) for c, v in every.items())
-    size = F.coalesce(F.octet_length("text"), F.lit(0))
-    below = F.coalesce(steadied(F.col("perplexity"), size, typical) <= limit, F.lit(True))
+    below = F.coalesce(steadied(F.col("perplexity"), F.col("_size"), typical) <= limit, F.lit(True))
     harmless = F.coalesce(F.col("toxicity") <= toxicity_limit, F.lit(True))
-    return docs.select(*columns, "perplexity", limit.alias("limit"), "toxicity", toxicity_limit.alias("toxicity_limit"),
-                       (below & harmless & (size > 0)).alias("kept"))
+    return scored.select(*columns, "perplexity", limit.alias("limit"), "toxicity",
+                         toxicity_limit.alias("toxicity_limit"), (below & harmless & (F.col("_size") > 0)).alias("kept"))

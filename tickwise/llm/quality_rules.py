@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 
-# Function words of running text in the languages the rules are meant for.
+# Function words of running text in LANGUAGES; texts of other languages are not asked for them.
+LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "the of and to in a is that for it as was with be by on are this from an or at which "
     "der die das und in den von zu mit sich des auf für ist im dem nicht ein eine als "
@@ -105,12 +106,23 @@ def ratios(measures: str = "measures") -> dict[str, Column]:
     }
 
 
-def compile_rules(rules=RULES, measures: str = "measures") -> Column:
-    """One boolean column: whether a row is inside every rule's bounds."""
+def compile_rules(rules=RULES, measures: str = "measures", lang: str | None = None) -> Column:
+    """One boolean column: whether a row is inside every rule's bounds.
+
+    ``lang`` names the column with each text's language.  Rules on stop words
+    hold for LANGUAGES and for texts of unknown (null) language only; without
+    ``lang`` they hold for all texts.
+    """
     known, verdict = ratios(measures), F.lit(True)
-    for name, low, high in rules:
+    if lang is not None:
+        other = F.coalesce(~F.col(lang).isin(*LANGUAGES), F.lit(False))
+        rules = [(n, *bounds) for n, *bounds in rules if n != "stop_word_ratio"] + [
+            (n, *bounds, other) for n, *bounds in rules if n == "stop_word_ratio"]
+    for name, low, high, *exempt in rules:
+        inside = F.lit(True)
         if low is not None:
-            verdict = verdict & (known[name] >= low)
+            inside = inside & (known[name] >= low)
         if high is not None:
-            verdict = verdict & (known[name] <= high)
+            inside = inside & (known[name] <= high)
+        verdict = verdict & (inside | exempt[0] if exempt else inside)
     return verdict

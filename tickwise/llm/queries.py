@@ -35,14 +35,14 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     A document under 50 words, or with more than half of its words in
     repeated three-word windows, fails at once; the rule table judges the rest.
     """
-    docs = table(spark, folder, "documents").select("doc_id", "text")
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
     m = F.col("measures")
     failed = (m["n_words"] < 50) | (100 * m["n_repeat_words"] > 50 * m["n_words"])
     return (quality_rules.with_text_measures(docs)
             .select("doc_id", *(m[c].alias(c) for c in
                                 ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
                     failed.alias("base_failed"),
-                    (~failed & quality_rules.compile_rules()).alias("kept")))
+                    (~failed & quality_rules.compile_rules(lang="lang")).alias("kept")))
 
 
 def tokenizer_file(name: str) -> str:
@@ -107,7 +107,7 @@ def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity and toxicity of every document under models of labelled text, and whether it is kept."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
     return quality_classifier.classify(docs, trusted_documents(spark, folder),
-                                       toxic_ids=toxic_documents(spark, folder)).drop("text")
+                                       toxic_ids=toxic_documents(spark, folder))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,9 @@ passages around one anchor is handled at once:
 * the different stretches around equal anchors are cut into blocks, counted
   from the anchor.  A suffix array of the block sequences puts those that
   share enough blocks to hold a common passage side by side, and only these
-  are compared byte by byte.
+  are compared passage by passage.
+
+Strings are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from .exchange import bound_batches, parts, stored
 from .suffix_groups import suffix_array
 
 ANCHOR, BLOCK = 32, 48
+SEARCHED_BYTES = 1 << 18  # of text at once: finding anchors takes some 64 bytes of memory for each
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -64,15 +67,20 @@ def anchored_stretches(data: np.ndarray, offsets: np.ndarray, length: int):
 
 
 def find_stretches(docs: DataFrame, length: int) -> DataFrame:
-    """One row per stretch of ``docs`` (doc_id, text)."""
+    """One row per stretch of ``docs`` (doc_id, text); long texts are searched in overlapping parts."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in pieces(batches):
-            row, start, count, place, anchor, whole = anchored_stretches(data, offsets, length)
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(0).take(pa.array(row)), pa.array(start.astype(np.int32)),
-                 pa.array(count.astype(np.int32)), pa.array(place.astype(np.int32)),
-                 pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64))],
-                ["doc_id", "start", "passages", "place", "anchor", "whole"])
+        for rows, data, offsets in pieces(batches, limit=SEARCHED_BYTES):
+            for at in range(0, max(1, len(data) - length + 1), SEARCHED_BYTES):
+                part, bounds = data, offsets
+                if rows.num_rows == 1:  # each passage starts in one part and lies in it as a whole
+                    part = data[at:at + SEARCHED_BYTES + length - 1]
+                    bounds = np.array([0, len(part)])
+                row, start, count, place, anchor, whole = anchored_stretches(part, bounds, length)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0).take(pa.array(row)), pa.array((start + at).astype(np.int32)),
+                     pa.array(count.astype(np.int32)), pa.array(place.astype(np.int32)),
+                     pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64))],
+                    ["doc_id", "start", "passages", "place", "anchor", "whole"])
 
     return docs.select("doc_id", "text").mapInArrow(
         find, "doc_id long, start int, passages int, place int, anchor long, whole long")
@@ -193,15 +201,16 @@ def repeated_stretches(docs: DataFrame, stretches: DataFrame, length: int) -> Da
     return full.unionByName(part)
 
 
-def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, characters: bool = False) -> DataFrame:
     """``docs`` (doc_id, text, ...) with every byte removed that lies in a repeated passage.
 
     A passage is repeated if its ``length`` bytes (UTF-8) also start anywhere
     else, in the same document or another one; all occurrences go, and what is
     repeated is judged on the texts as given.  Adds ``kept`` (binary, as a cut
     can fall inside a character), ``n_removed`` and ``n_spans``, the number of
-    maximal removed runs, replacing columns of these names.  ``doc_id`` must
-    be unique.  Null and short texts lose nothing; a null text is empty.
+    maximal removed runs, replacing columns of these names.  With
+    ``characters``, what a cut leaves of a character goes too, so ``kept`` is
+    valid UTF-8.  ``doc_id`` must be unique.  Null and short texts lose nothing; a null text is empty.
     """
     bound_batches(docs.sparkSession)
     docs = docs.drop("kept", "n_removed", "n_spans")
@@ -223,6 +232,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                     n += 1
                 at = max(at, span["b"])
             out.append(text[at:])
+            if characters and n:
+                out = [part.decode(errors="ignore").encode() for part in out]
             kept.append(b"".join(out))
             removed.append(len(text) - len(kept[-1]))
             runs.append(n)

@@ -37,13 +37,16 @@ def mixing_exponent(shares: DataFrame, entropy: float | None = None, repeats: fl
     """The largest exponent that reaches ``entropy`` (0 to 1, of the highest possible), or
     the smallest that keeps every source within ``repeats`` passes.
 
-    ``shares`` has one row per source with its ``share`` of all tokens;
+    The latter fails with a ValueError if ``budget`` exceeds ``repeats``, as no
+    weights can then meet the limit.  ``shares`` has one row per source with its ``share`` of all tokens;
     ``budget`` is the size of the mix as a multiple of the corpus.  Every
     bisection step tries several exponents in one aggregation, so the table
     of sources stays distributed.
     """
     if (entropy is None) == (repeats is None):
         raise ValueError("give either entropy or repeats")
+    if repeats is not None and budget > repeats:
+        raise ValueError(f"no weights make a mix of {budget} times the corpus with {repeats} repeats or fewer")
     low, high = 0.0, 1.0
     for _ in range(5):
         tried = [low + (high - low) * i / GRID for i in range(GRID + 1)]
@@ -77,35 +80,35 @@ def _draw(seed: int, *more: Column) -> Column:
 
 def pass_plan(sized: DataFrame, entropy: float | None, repeats: float | None,
               budget: float) -> DataFrame:
-    """Per source: ``passes`` (fractional), whole passes and the draw below which a document is
+    """Per source: ``_passes`` (fractional), whole passes and the draw below which a document is
     in the partial pass.  ``sized`` has source, draw and tokens of every document."""
     totals = sized.groupBy("source").agg(F.sum("tokens").alias("total")).where("total > 0")
     all_tokens = totals.agg(F.sum("total")).first()[0] or 1
     totals = totals.withColumn("share", F.col("total") / F.lit(all_tokens)).checkpoint()
     a = mixing_exponent(totals, entropy, repeats, budget)
     z = totals.agg(F.sum(F.pow("share", F.lit(a)))).first()[0] or 1.0
-    plan = (totals.withColumn("passes", F.lit(budget / z) * F.pow("share", F.lit(a - 1.0)))
-            .withColumn("whole", F.floor("passes").cast("long"))
-            .withColumn("left", (F.col("passes") - F.col("whole")) * F.col("total"))
-            .select(F.col("source").alias("_source"), "passes", "whole", "left",
-                    F.lit(0).cast("long").alias("cut")))
+    plan = (totals.withColumn("_passes", F.lit(budget / z) * F.pow("share", F.lit(a - 1.0)))
+            .withColumn("_whole", F.floor("_passes").cast("long"))
+            .withColumn("_left", (F.col("_passes") - F.col("_whole")) * F.col("total"))
+            .select(F.col("source").alias("_source"), "_passes", "_whole", "_left",
+                    F.lit(0).cast("long").alias("_cut")))
     same = F.col("source").eqNullSafe(F.col("_source"))
     width = DRAWS
     for _ in range(STEPS):
         # The cut lies inside [cut, cut + width): sum the tokens of its slots
         # and move on to the slot in which the running total passes what is left.
         width //= SLOTS
-        slot = F.floor((F.col("draw") - F.col("cut")) / width).cast("long")
+        slot = F.floor((F.col("draw") - F.col("_cut")) / width).cast("long")
         slots = (sized.join(plan, same).withColumn("slot", slot)
                  .where((F.col("slot") >= 0) & (F.col("slot") < SLOTS))
-                 .groupBy("source", "slot").agg(F.sum("tokens").alias("tokens"), F.first("left").alias("room")))
+                 .groupBy("source", "slot").agg(F.sum("tokens").alias("tokens"), F.first("_left").alias("room")))
         before = Window.partitionBy("source").orderBy("slot")
         full = (slots.withColumn("upto", F.sum("tokens").over(before)).where("upto <= room")
                 .groupBy("source").agg(F.max("slot").alias("last"), F.max("upto").alias("taken")))
         plan = (plan.join(full, same, "left")
-                .select("_source", "passes", "whole",
-                        (F.col("left") - F.coalesce("taken", F.lit(0))).alias("left"),
-                        (F.col("cut") + (F.coalesce("last", F.lit(-1)) + 1) * width).alias("cut")).checkpoint())
+                .select("_source", "_passes", "_whole",
+                        (F.col("_left") - F.coalesce("taken", F.lit(0))).alias("_left"),
+                        (F.col("_cut") + (F.coalesce("last", F.lit(-1)) + 1) * width).alias("_cut")).checkpoint())
     return plan
 
 
@@ -124,13 +127,13 @@ def mix_sources(docs: DataFrame, tokens: Column | None = None, entropy: float |
     sized = docs.select("source", F.col("n_tokens").alias("tokens"),
                         _draw(seed, F.col("doc_id")).alias("draw")).where("tokens > 0").checkpoint()
     plan = pass_plan(sized, entropy, repeats, budget)
-    copies = F.col("whole") + (_draw(seed, F.col("doc_id")) < F.col("cut")).cast("long")
+    copies = F.col("_whole") + (_draw(seed, F.col("doc_id")) < F.col("_cut")).cast("long")
     out = (docs.where("n_tokens > 0").join(plan, F.col("source").eqNullSafe(F.col("_source")))
            .withColumn("_copies", copies).where("_copies > 0")
            .withColumn("pass", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1))))
     # A partial pass fills the rest of the stretch that its share of a pass takes.
-    length = F.least(F.lit(1.0), F.col("passes") - F.col("pass"))
+    length = F.least(F.lit(1.0), F.col("_passes") - F.col("pass"))
     out = out.withColumn("place", (F.col("pass") + length * _draw(seed + 1, F.col("doc_id"), F.col("pass"))
-                                   / DRAWS) / F.col("passes"))
+                                   / DRAWS) / F.col("_passes"))
     return (out.withColumn("block", F.floor(F.col("place") * blocks).cast("long"))
             .select(*docs.columns, "pass", "block", "place"))

@@ -23,10 +23,24 @@ from .exchange import bound_batches
 
 # Contractions, runs of letters, single digits and runs of other marks are words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+# The settings of a vocabulary file that counting follows; others are refused.
+NORMALIZERS = ["NFC", "Replace", "Lowercase"]
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Words whose counts a worker remembers; only speed depends on it.
 REMEMBERED = 1 << 19
 
 
+def refuse_other_rules(spec: dict) -> None:
+    """Raise ValueError unless ``spec``, a tokenizer file's content, splits and merges text as done here."""
+    steps = (spec.get("normalizer") or {}).get("normalizers", [])
+    splits = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    model = spec["model"]
+    if ([s["type"] for s in steps] != NORMALIZERS or [s["type"] for s in splits] != ["Split", "ByteLevel"]
+            or splits[0]["pattern"].get("Regex") != SPLIT or splits[1]["add_prefix_space"] or splits[1]["use_regex"]
+            or model["type"] != "BPE" or model.get("ignore_merges") or model.get("continuing_subword_prefix")):
+        raise ValueError("this vocabulary splits text by rules that token counting does not know")
+
+
 class WordCounter(dict):
     """Word to number of tokens, filled on demand from a word-level BPE vocabulary."""
 
@@ -34,6 +48,7 @@ class WordCounter(dict):
         """``definition`` is the tokenizer file's JSON text (model type BPE with a word-end suffix)."""
         super().__init__()
         spec = json.loads(definition)
+        refuse_other_rules(spec)
         model = spec["model"]
         vocab, end = model["vocab"], model["end_of_word_suffix"] or ""
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
