@@ -18,7 +18,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     """Drop the documents that read unlike trusted text of their language or have toxic passages."""
     judged = quality_classifier.classify(docs, trusted_documents(spark, folder),
                                          toxic_ids=toxic_documents(spark, folder))
-    return judged.where("kept").select(docs.columns)
+    return docs.join(judged.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,9 +32,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     A cut can split a character; its remaining bytes are dropped.
     """
-    cut = repeated_text.remove_repeats(docs, length=400)
-    text = F.when(F.col("n_removed") > 0, F.call_function("make_valid_utf8", F.col("kept").cast("string")))
-    text = F.coalesce(F.replace(text, F.lit("�"), F.lit("")), F.col("text"))
+    cut = repeated_text.remove_repeats(docs, length=400, characters=True)
+    text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
     return (cut.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long"))
             .where("n_removed = 0 or n_chars > 0").select(docs.columns))
 
