@@ -9,6 +9,7 @@
     python -m tickwise.jobs clean-listings --listings L --out O
     python -m tickwise.jobs partition-prices --prices P --out O [--min-year 1998]
     python -m tickwise.jobs publish --prices P --listings L --out O
+    python -m tickwise.jobs reports-from-files --lines L --listings S --out O
 
 Inputs ending in ``.csv`` (or folders of CSV files) are read as delivered
 text with the fixed schemas; anything else is read as Parquet.  Outputs are
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators.cleaning import clean_listings, clean_prices
 from tickwise.operators.ingest import classify_lines, FIELD_NAMES, parse_price_lines
-from tickwise.plans import delivery, growth, refresh, sectors, trends
+from tickwise.plans import delivery, growth, raw_reports, refresh, sectors, trends
 from tickwise.schemas import PRICE_COLUMNS
 from tickwise.session import build_session, size_shuffles
 from tickwise.sources import tables
@@ -33,12 +34,16 @@ from tickwise.sources.partitioned import partition_by_year
 from tickwise.sources.reports import write_single_file, write_tsv
 
 
-def _is_text(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a CSV file or a folder with one, at any depth."""
-    return path.endswith(".csv") or spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").option(
+def _holds(spark: SparkSession, path: str, pattern: str) -> bool:
+    """Whether a file at ``path`` or below it, at any depth, is named like ``pattern``."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", pattern).option(
         "recursiveFileLookup", True).load(path).select("path").limit(1).count() > 0
 
 
+def _is_text(spark: SparkSession, path: str) -> bool:
+    return path.endswith(".csv") or _holds(spark, path, "*.csv")
+
+
 def _read_prices(spark: SparkSession, path: str) -> DataFrame:
     """Stored prices, with ``year`` if they are partitioned by it, or the valid lines of CSV files."""
     if _is_text(spark, path):
@@ -54,8 +59,8 @@ def _read_listings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Stored (file, line_no, line) Parquet, or a folder of delivered CSV files."""
-    if path.endswith(".parquet"):
+    """Stored (file, line_no, line) Parquet, or a folder of delivered text files."""
+    if path.endswith(".parquet") or _holds(spark, path, "*.parquet"):
         return spark.read.parquet(path).select("file", "line_no", "line")
     return read_delivered_lines(spark, path, prefix=path)
 
@@ -86,7 +91,7 @@ def run_same_trend_pairs(spark, prices_path, listings_path, out, years=(2016, 20
     pairs = trends.same_trend_pairs(_read_prices(spark, prices_path),
                                     _read_listings(spark, listings_path), tuple(years), pooled)
     pairs = pairs.checkpoint()
-    write_tsv(pairs, f"{out}/rows")
+    write_tsv(pairs.repartitionByRange("name1", "name2").sortWithinPartitions("name1", "name2"), f"{out}/rows")
     lines = trends.trend_pair_lines(pairs, tuple(years))
     # Ordered output as range-partitioned part files: no single task holds
     # the (possibly quadratic) pair list.
@@ -115,6 +120,11 @@ def run_refresh_sector_report(spark, history_path, lines_path, listings_path, ou
     write_single_file(changed, f"{out}/changes", order=["sector", "year"])
 
 
+def run_reports_from_files(spark, lines_path, listings_path, out) -> None:
+    raw_reports.reports_from_lines(spark, _read_lines(spark, lines_path), _read_listings(spark, listings_path),
+                                   out).show(truncate=False)
+
+
 def run_merge_feed(spark, prices_path, updates_path, out) -> None:
     merged = delivery.merge_bar_updates(_read_prices(spark, prices_path),
                                         spark.read.parquet(updates_path))
@@ -214,6 +224,8 @@ def main(argv=None) -> None:
     elif a.job == "refresh-sector-report":
         run_refresh_sector_report(spark, a.prices, a.lines, a.listings, a.out,
                                   a.start or 2004, a.end or 2018)
+    elif a.job == "reports-from-files":
+        run_reports_from_files(spark, a.lines, a.listings, a.out)
     elif a.job == "merge-feed":
         run_merge_feed(spark, a.prices, a.updates, a.out)
     elif a.job == "clean-listings":

@@ -22,6 +22,7 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A calendar date written yyyy-MM-dd (validity checked by the parse).
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+REASONS = ["empty", "field_count", "bad_ticker", "bad_number", "bad_date"]
 NUMBER_FIELDS = ["open", "close", "adj_close", "low", "high"]
 FIELD_NAMES = ["ticker", *NUMBER_FIELDS, "volume", "date"]
 
@@ -75,6 +76,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
                     *[t[c].alias(c) for c in FIELD_NAMES])
 
 
+def line_counts() -> list:
+    """Aggregates for ``DataFrame.observe`` over classified lines: how many are
+    accepted, and how many rejected for each reason."""
+    reason = F.col("reason")
+    return [F.count_if(reason.isNull()).alias("accepted"), *(F.count_if(reason == r).alias(r) for r in REASONS)]
+
+
 def parse_price_lines(lines: DataFrame) -> DataFrame:
     """Valid lines as typed price rows with their file and line number."""
     c = classify_lines(lines)
