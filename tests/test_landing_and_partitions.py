@@ -65,6 +65,15 @@ def test_a_new_stream_ignores_the_pending_copy_of_an_old_one(spark, monkeypatch)
     assert [r["k"] for r in spark.read.parquet(f"{folder}/sink").collect()] == ["BBB"]
 
 
+def test_a_second_stream_adds_to_the_sink_of_the_first(spark):
+    folder = tempfile.mkdtemp(prefix="tickwise-two-streams-")
+    for name in ("first", "second"):
+        write(folder, f"{name}/in/day.csv", [f"{name},1,1,1,1,1,10,2018-01-05"])
+        start_price_line_ingest(spark, f"{folder}/{name}/in", f"{folder}/valid", f"{folder}/bad",
+                                f"{folder}/{name}/checkpoint").awaitTermination()
+    assert sorted(r["ticker"] for r in spark.read.parquet(f"{folder}/valid").collect()) == ["first", "second"]
+
+
 def test_a_report_runs_over_dirty_csv_files(spark):
     folder = tempfile.mkdtemp(prefix="tickwise-dirty-")
     write(folder, "csv/one.csv", [PRICE_CSV_HEADER, "AAA,1,1,1,1,1,10,1998-01-05", "AAA,broken", PRICE_CSV_HEADER])

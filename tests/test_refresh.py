@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same, result_sql, run_duckdb
-from tickwise import queries, schemas
+from tickwise import jobs, queries, schemas
 from tickwise.plans import refresh
 from tickwise.sources import sinks
 from tickwise.sources.partitioned import partition_by_year
@@ -60,3 +60,34 @@ def test_merge_replaces_only_touched_years_and_survives_a_stop(spark, tmp_path,
         assert stored == {("A", 2016, 1.0), ("A", 2017, 9.0), ("B", 2017, 3.0), ("C", 2018, 4.0)}
     assert sorted(p.name for p in Path(history, "year=2016").glob("*.parquet")) == untouched
     refresh.merge_into_history(spark, history, bars.limit(0))
+
+
+def test_a_stopped_merge_is_finished_before_the_next_one(spark, tmp_path, monkeypatch):
+    history = str(tmp_path / "history")
+    partition_by_year(spark.createDataFrame([_bar("A", 2017, 1.0)], schemas.PRICES), history)
+    first = spark.createDataFrame([_bar("B", 2017, 2.0)], schemas.PRICES)
+    second = spark.createDataFrame([_bar("C", 2017, 3.0)], schemas.PRICES)
+
+    def stop(merged, sink, column):
+        """A stop that has already lost what year 2017 held."""
+        spark.createDataFrame([], schemas.PRICES).write.mode("overwrite").parquet(f"{sink}/year=2017")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(sinks, "_overwrite_partitions", stop)
+        refresh.merge_into_history(spark, history, first)
+    for bars in (second, first, first):
+        refresh.merge_into_history(spark, history, bars)
+        assert {(r.ticker, r.close) for r in spark.read.parquet(history).collect()} == {("A", 1.0), ("B", 2.0), ("C", 3.0)}
+
+
+def test_merge_jobs_leave_other_years_untouched(spark, tmp_path):
+    history, lines = str(tmp_path / "history"), tmp_path / "lines"
+    partition_by_year(spark.createDataFrame([_bar("A", 2016, 1.0), _bar("A", 2017, 2.0)], schemas.PRICES), history)
+    untouched = sorted(p.name for p in Path(history, "year=2016").glob("*.parquet"))
+    lines.mkdir()
+    (lines / "day.csv").write_text("A,5,5,5,5,5,1,2017-05-02\nA,broken\n")  # made-up delivery
+    jobs.run_merge_lines(spark, history, str(lines), str(tmp_path / "out"))
+    assert {(r.year, r.close) for r in spark.read.parquet(history).collect()} == {(2016, 1.0), (2017, 5.0)}
+    assert sorted(p.name for p in Path(history, "year=2016").glob("*.parquet")) == untouched
+    assert spark.read.parquet(str(tmp_path / "out/delivery/quarantine")).count() == 1

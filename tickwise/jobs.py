@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators.cleaning import clean_listings, clean_prices
 from tickwise.operators.ingest import classify_lines, FIELD_NAMES, parse_price_lines
+from tickwise.operators.merge import delivered_rows, final_bars, upsert_history
 from tickwise.plans import delivery, growth, raw_reports, refresh, sectors, trends
 from tickwise.schemas import PRICE_COLUMNS
 from tickwise.session import build_session, size_shuffles
@@ -107,11 +108,18 @@ def run_ingest_lines(spark, lines_path, out) -> None:
         .write.mode("overwrite").parquet(f"{out}/quarantine")
 
 
+def _merge(spark, prices_path, bars, out) -> None:
+    """Upsert ``bars`` into a year-partitioned history in place, or write the merged copy of any other table."""
+    prices = _read_prices(spark, prices_path)
+    if "year" in prices.columns:
+        refresh.merge_into_history(spark, prices_path, bars)
+    else:
+        upsert_history(prices, bars).write.mode("overwrite").parquet(f"{out}/prices")
+
+
 def run_merge_lines(spark, prices_path, lines_path, out) -> None:
     run_ingest_lines(spark, lines_path, f"{out}/delivery")
-    merged = delivery.merge_price_lines(_read_prices(spark, prices_path),
-                                        _read_lines(spark, lines_path))
-    merged.write.mode("overwrite").parquet(f"{out}/prices")
+    _merge(spark, prices_path, delivered_rows(spark.read.parquet(f"{out}/delivery/prices")).select(*PRICE_COLUMNS), out)
 
 
 def run_refresh_sector_report(spark, history_path, lines_path, listings_path, out, start=2004, end=2018) -> None:
@@ -126,9 +134,7 @@ def run_reports_from_files(spark, lines_path, listings_path, out) -> None:
 
 
 def run_merge_feed(spark, prices_path, updates_path, out) -> None:
-    merged = delivery.merge_bar_updates(_read_prices(spark, prices_path),
-                                        spark.read.parquet(updates_path))
-    merged.write.mode("overwrite").parquet(f"{out}/prices")
+    _merge(spark, prices_path, final_bars(spark.read.parquet(updates_path)).select(*PRICE_COLUMNS), out)
 
 
 def publish_reports(spark: SparkSession, prices: DataFrame, listings: DataFrame,

@@ -21,8 +21,9 @@ def merge_into_history(spark: SparkSession, history: str, bars: DataFrame) -> No
 
     Only the year folders that ``bars`` touches are read and replaced.  The merged
     rows are stored in full before the first folder is replaced, under a name
-    that depends on ``bars``: after a stop, the same call finishes the job.  Do
-    that before merging other bars.
+    that depends on ``bars``: after a stop, the same call finishes the job, and
+    so does the next merge of other bars before its own.  Bars merged again win
+    over those merged since.
     """
     content = bars.agg(F.sum(F.xxhash64(*PRICE_COLUMNS).cast("decimal(38,0)"))).first()[0]
     if content is None:

@@ -34,16 +34,16 @@ def start_price_line_ingest(spark: SparkSession, landing: str, valid_sink: str,
     The file source records processed files in the checkpoint, so a file
     is processed once across restarts; each micro-batch is written as its
     own epoch folder in both sinks, so a replayed batch replaces its own
-    output instead of adding to it.
+    output instead of adding to it.  Several streams may share the sinks.
     """
     lines = read_landed_lines(spark, landing, max_files_per_trigger)
 
     def handle(batch: DataFrame, epoch_id: int):
         c = classify_lines(number_lines(batch, prefix)).persist()
         write_epoch(c.where(F.col("reason").isNull()).select("file", "line_no", *FIELD_NAMES),
-                    valid_sink, epoch_id)
+                    valid_sink, epoch_id, checkpoint)
         write_epoch(c.where(F.col("reason").isNotNull())
-                    .select("file", "line_no", "reason", "line"), quarantine_sink, epoch_id)
+                    .select("file", "line_no", "reason", "line"), quarantine_sink, epoch_id, checkpoint)
         c.unpersist()
 
     w = (lines.writeStream.queryName("price_line_ingest")
