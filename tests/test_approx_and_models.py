@@ -132,7 +132,7 @@ def test_exact_quantiles_match_numpy_on_made_up_values(spark):
     df = spark.createDataFrame(rows, "m string, value double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
     got = {(r["m"], r["q"]): r["value"]
-           for r in exact_quantiles(df, "m", probs, buckets=7).collect()}
+           for r in exact_quantiles(df, "m", probs, most=7).collect()}
     for m, vs in data.items():
         for q in probs:
             expected = float(np.percentile(vs, q * 100))

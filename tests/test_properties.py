@@ -79,15 +79,15 @@ def test_pairs_match_brute_force(spark, companies, part_size):
 @given(values=st.dictionaries(st.sampled_from(["a", "b", "c"]),
                               st.lists(st.integers(-5, 5), min_size=1, max_size=30),
                               min_size=1),
-       buckets=st.integers(1, 9))
-def test_exact_quantiles_match_numpy(spark, values, buckets):
+       most=st.integers(1, 9))
+def test_exact_quantiles_match_numpy(spark, values, most):
     import numpy as np
     from tickwise.operators.profile import exact_quantiles
     rows = [(m, float(v)) for m, vs in values.items() for v in vs]
     df = spark.createDataFrame(rows, "m string, value double")
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
     got = {(r["m"], r["q"]): r["value"]
-           for r in exact_quantiles(df, "m", probs, buckets=buckets).collect()}
+           for r in exact_quantiles(df, "m", probs, most=most).collect()}
     for m, vs in values.items():
         for q in probs:
             assert abs(got[(m, q)] - float(np.percentile(vs, q * 100))) < 1e-9

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.session import checkpoint_dir
-
 
 def table_shape(df: DataFrame, name: str) -> DataFrame:
     """One row: table_name, row_count (repeats included), column_count."""
@@ -40,122 +41,129 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
             .where(F.col("row_count") > 1))
 
 
-def value_counts(long_values: DataFrame, by: str) -> DataFrame:
-    """(by, value, _c): how often each non-NULL value occurs, combined map-side.
-
-    The table feeds several branches that prune it differently, so it is
-    written once to the checkpoint folder (which also cuts its lineage)
-    instead of being recomputed from the raw rows in every branch.
-    """
-    checkpoint_dir(long_values.sparkSession)
-    return (long_values.where(F.col("value").isNotNull())
-            .groupBy(by, "value").agg(F.count(F.lit(1)).alias("_c"))
-            .checkpoint(eager=True))
-
-
-def exact_quantiles(long_values: DataFrame, by: str, probs: list[float],
-                    buckets: int | None = None, counts: DataFrame | None = None) -> DataFrame:
-    """Exact quantiles per ``by``, linearly interpolated at position q * (n - 1).
-
-    Distributed selection, never one task per measure:
-
-    1. (by, value, count) pairs, combined map-side;
-    2. ``buckets`` - 1 cut points per measure from an approximate quantile
-       sketch (bounded memory) over the distinct values split each measure
-       into slices holding about equally many distinct values; a value's
-       slice is the number of cuts below it, so slices are contiguous
-       ranges of the ordering;
-    3. per-(by, slice) totals -- at most measures x buckets rows -- give
-       each slice its starting rank;
-    4. a running count inside each slice gives every distinct value its
-       rank interval [first, last];
-    5. the two order statistics around each target position are picked by
-       an equi-join on ``by`` with a rank-range condition against the
-       (measures x probabilities) target table.
-
-    ``buckets`` defaults to twice the session's shuffle partitions (within
-    16..4096), so the slice count follows the size the session is tuned for.
-    ``counts`` may pass ``value_counts(long_values, by)`` computed already.
-
-    Returns (by, q, value).
+# Values that one task sorts at most to find a quantile, unless more are equal.
+SORTED = 500_000
+# Cut points taken from a sketch, and how far off their ranks may be (a share of all values).
+CUTS, SKETCH, OFF = 200, 1024, 0.006
+
+
+def _cuts():
+    """Evenly spaced approximate quantiles of ``value``, lowest and highest included."""
+    shares = F.array(*(F.lit(i / CUTS) for i in range(CUTS + 1)))
+    return F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double("value", F.lit(SKETCH)), shares)
+
+
+@dataclass
+class Bracket:
+    """The range of values known to hold one quantile: ``below`` values lie under it, ``inside`` in it."""
+
+    of: object
+    q: float
+    n: int
+    low: float
+    high: float
+    cuts: list[float]
+    inside: int
+    below: int = 0
+    off: float = OFF
+    done: bool = False
+
+    @property
+    def ranks(self) -> tuple[int, int]:
+        """The two places, from 0, between which the quantile lies."""
+        return math.floor(self.q * (self.n - 1)), math.ceil(self.q * (self.n - 1))
+
+    def proposal(self) -> tuple[float, float]:
+        """A narrower range that should hold both places."""
+        first, last = ((rank - self.below + end) / self.inside for end, rank in enumerate(self.ranks))
+        return (self.cuts[max(0, math.floor((first - self.off) * CUTS))],
+                self.cuts[min(CUTS, math.ceil((last + self.off) * CUTS))])
+
+    def narrow(self, low: float, high: float, under: int, inside: int, cuts: list[float] | None) -> None:
+        """Take over the proposal if it holds both places; else look further out next time."""
+        first, last = self.ranks
+        if self.below + under <= first and last < self.below + under + inside:
+            self.done = inside == self.inside or low == high
+            self.low, self.high, self.cuts = low, high, cuts
+            self.below, self.inside = self.below + under, inside
+        else:
+            self.off *= 4
+            self.done = self.off > 1
+
+
+def exact_quantiles(values: DataFrame, by: str, probs: list[float], most: int = SORTED,
+                    summary: list | None = None) -> DataFrame:
+    """(by, q, value): exact quantiles per ``by``, linearly interpolated at position q * (n - 1).
+
+    ``values`` has (by, value) rows; nulls are ignored.  A sketch of the values
+    brackets each quantile; a pass over the values then counts what lies below
+    and inside the bracket, so an unlucky sketch costs another pass but never
+    the result.  Brackets shrink about a hundredfold a pass until ``most``
+    values are left, and only these are sorted.  Nothing but sums, sketches and
+    those values is shuffled.  What the driver holds is a few numbers for each
+    ``by``, which names measures, not data.
+
+    ``summary`` may pass the rows of ``summarise(values, by)``.
     """
-    if buckets is None:
-        parts = int(long_values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        buckets = max(16, min(4096, 2 * parts))
-    freq = counts if counts is not None else value_counts(long_values, by)
-    if buckets < 2:
-        sliced = freq.withColumn("_slice", F.lit(0))
-    else:
-        fractions = [i / buckets for i in range(1, buckets)]
-        # Cut points over the distinct values: those are the rows the
-        # per-slice windows hold, and there are at most as many as rows.
-        cuts = freq.groupBy(by).agg(
-            F.percentile_approx("value", fractions, 10000).alias("_cuts"))
-        sliced = (freq.join(cuts, by)
-                  .withColumn("_slice", F.size(F.filter("_cuts", lambda b: b < F.col("value"))))
-                  .drop("_cuts"))
-    totals = sliced.groupBy(by, "_slice").agg(F.sum("_c").alias("_total"))
-    before = F.sum("_total").over(
-        Window.partitionBy(by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(by, "_slice", F.coalesce(before, F.lit(0)).alias("_offset"))
-    running = F.sum("_c").over(
-        Window.partitionBy(by, "_slice").orderBy("value")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranks = (sliced.withColumn("_run", running).join(offsets, [by, "_slice"])
-             .select(by, "value",
-                     (F.col("_offset") + F.col("_run") - F.col("_c")).alias("_first"),
-                     (F.col("_offset") + F.col("_run") - 1).alias("_last")))
-    n = freq.groupBy(by).agg(F.sum("_c").alias("_n"))
-    targets = (n.select(by, "_n", F.explode(F.array(*[F.lit(float(q)) for q in probs]))
-                        .alias("q"))
-               .withColumn("_pos", F.col("q") * (F.col("_n") - 1))
-               .withColumn("_lo", F.floor("_pos").cast("bigint"))
-               .withColumn("_hi", F.ceil("_pos").cast("bigint"))
-               .withColumn("_frac", F.col("_pos") - F.col("_lo")))
-    t, r = targets.alias("t"), ranks.alias("r")
-
-    def covers(k):
-        return (F.col(k) >= F.col("r._first")) & (F.col(k) <= F.col("r._last"))
-
-    hit = t.join(r, (F.col(f"t.{by}") == F.col(f"r.{by}")) & (covers("t._lo") | covers("t._hi")))
-    picked = hit.select(F.col(f"t.{by}").alias(by), "t.q", "t._frac",
-                        F.when(covers("t._lo"), F.col("r.value")).alias("_vlo"),
-                        F.when(covers("t._hi"), F.col("r.value")).alias("_vhi"))
-    lo_hi = picked.groupBy(by, "q").agg(F.max("_vlo").alias("lo"), F.max("_vhi").alias("hi"),
-                                        F.first("_frac").alias("frac"))
-    return lo_hi.select(by, "q", (F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("frac"))
-                        .alias("value"))
-
-
-def describe_columns(long_values: DataFrame, by: str = "column_name") -> DataFrame:
+    spark, kind = values.sparkSession, values.schema[by].dataType.simpleString()
+    if summary is None:
+        summary = summarise(values, by)
+    brackets = [Bracket(r[by], q, r["count"], r["min"], r["max"], r["cuts"], r["count"]) for r in summary for q in probs]
+
+    def held(rows: list[tuple], columns: str) -> DataFrame:
+        """The values inside the bracket of each row."""
+        known = F.broadcast(spark.createDataFrame(rows, f"_by {kind}, q double, low double, high double{columns}"))
+        return (values.select(by, "value").where("value is not null")
+                .join(known, F.col(by).eqNullSafe(F.col("_by")) & F.col("value").between(F.col("low"), F.col("high"))))
+
+    while wide := [b for b in brackets if b.inside > most and not b.done]:
+        asked = {(b.of, b.q): (b, *b.proposal()) for b in wide}
+        chosen = F.when(F.col("value").between(F.col("a"), F.col("b")), F.col("value"))
+        found = (held([(b.of, b.q, b.low, b.high, low, high) for b, low, high in asked.values()], ", a double, b double")
+                 .groupBy("_by", "q", (F.col("value") >= F.col("a")).alias("reached"))
+                 .agg(F.count("*").alias("all"), F.count(chosen).alias("inside"),
+                      F.kll_sketch_agg_double(chosen, F.lit(SKETCH)).alias("sketch"))
+                 .withColumn("cuts", F.when(F.col("inside") > 0, F.kll_sketch_get_quantile_double(
+                     "sketch", F.array(*(F.lit(i / CUTS) for i in range(CUTS + 1)))))).drop("sketch").collect())
+        counts = {(r["_by"], r["q"], r["reached"]): r for r in found}
+        for (of, q), (bracket, low, high) in asked.items():
+            under, inside = counts.get((of, q, False)), counts.get((of, q, True))
+            bracket.narrow(low, high, under["all"] if under else 0, inside["inside"] if inside else 0,
+                           inside["cuts"] if inside else None)
+
+    rows = [(b.of, b.q, b.low, b.high, b.below, *b.ranks, b.q * (b.n - 1) - b.ranks[0]) for b in brackets]
+    keys = ["_by", "q", "below", "first", "last", "part"]
+    equal = (held(rows, ", below long, first long, last long, part double").groupBy(*keys, "value")
+             .agg(F.count("*").alias("copies")))
+    upto = F.col("below") + F.sum("copies").over(Window.partitionBy("_by", "q").orderBy("value"))
+    at = lambda place: F.max(F.when((F.col("upto") - F.col("copies") <= F.col(place)) & (F.col(place) < F.col("upto")),
+                                    F.col("value")))
+    return (equal.withColumn("upto", upto).groupBy("_by", "q", "part").agg(at("first").alias("a"), at("last").alias("b"))
+            .select(F.col("_by").alias(by), "q", (F.col("a") + (F.col("b") - F.col("a")) * F.col("part")).alias("value")))
+
+
+def summarise(values: DataFrame, by: str) -> list:
+    """Count, mean, sample deviation, extremes and sketched cut points of each ``by``: one pass, one row each."""
+    return (values.where("value is not null").groupBy(by)
+            .agg(F.count("*").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+                 F.min("value").alias("min"), F.max("value").alias("max"), _cuts().alias("cuts")).collect())
+
+
+def describe_columns(values: DataFrame, by: str = "column_name") -> DataFrame:
     """count, mean, sample std, min, linear-interpolated quartiles and max per ``by``.
 
-    ``long_values`` holds (by, value) rows; NULL values are ignored.  The
-    rows are aggregated once, into value counts; everything else reads
-    that (much smaller) table: count, min, max and mean directly, the
-    sample deviation by a second, numerically stable pass over the squared
-    deviations from the mean, and the quartiles by ``exact_quantiles``.
+    ``values`` holds (by, value) rows; NULL values are ignored.  The rows are
+    read several times, so store them first if they are costly to make.
     """
-    freq = value_counts(long_values, by)
-    first = freq.groupBy(by).agg(
-        F.sum("_c").alias("count"), F.min("value").alias("min"), F.max("value").alias("max"),
-        (F.sum(F.col("_c") * F.col("value")) / F.sum("_c")).alias("mean"))
-    spread = (freq.join(first.select(by, F.col("mean").alias("_m")), by)
-              .groupBy(by).agg(F.sum(F.col("_c") * (F.col("value") - F.col("_m"))
-                                     * (F.col("value") - F.col("_m"))).alias("_ss")))
-    q = exact_quantiles(long_values, by, [0.25, 0.5, 0.75], counts=freq)
-    quart = q.groupBy(by).agg(*[F.max(F.when(F.col("q") == p, F.col("value"))).alias(name)
-                               for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))])
-    std = F.when(F.col("count") >= 2, F.sqrt(F.col("_ss") / (F.col("count") - 1)))
-    return (first.join(spread, by).join(quart, by)
-            .select(by, F.col("count").cast("bigint").alias("count"),
-                    F.col("mean").cast("double").alias("mean"),
-                    std.cast("double").alias("std"),
-                    F.col("min").cast("double").alias("min"),
-                    F.col("p25").cast("double").alias("p25"),
-                    F.col("p50").cast("double").alias("p50"),
-                    F.col("p75").cast("double").alias("p75"),
-                    F.col("max").cast("double").alias("max")))
+    summary = summarise(values, by)
+    kind = values.schema[by].dataType.simpleString()
+    first = values.sparkSession.createDataFrame(
+        [(r[by], r["count"], r["mean"], r["std"], r["min"], r["max"]) for r in summary],
+        f"{by} {kind}, count long, mean double, std double, min double, max double")
+    quartile = lambda p: F.max(F.when(F.col("q") == p, F.col("value")))
+    quartiles = (exact_quantiles(values, by, [0.25, 0.5, 0.75], summary=summary)
+                 .groupBy(by).agg(quartile(0.25).alias("p25"), quartile(0.5).alias("p50"), quartile(0.75).alias("p75")))
+    return first.join(quartiles, by).select(by, "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def to_long(df: DataFrame, columns: list[str], by: str = "column_name") -> DataFrame:

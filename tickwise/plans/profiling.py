@@ -13,6 +13,7 @@ from tickwise.operators.profile import (
     describe_columns, duplicate_keys, null_profile as column_nulls, table_shape, to_long,
 )
 from tickwise.schemas import BAR_VALUES, PRICE_COLUMNS
+from tickwise.session import checkpoint_dir
 
 
 def _union(frames):
@@ -157,13 +158,16 @@ def company_sectors(listings: DataFrame) -> DataFrame:
 
 def describe_prices(prices: DataFrame) -> DataFrame:
     """Summary statistics of each numeric price column over distinct rows."""
-    d = prices.select(*PRICE_COLUMNS).distinct()
+    checkpoint_dir(prices.sparkSession)
+    d = prices.select(*PRICE_COLUMNS).distinct().select(*BAR_VALUES).checkpoint()
     return describe_columns(to_long(d, BAR_VALUES))
 
 
 def describe_company_cardinality(cardinality: DataFrame) -> DataFrame:
     """Summary statistics of tickers, sectors and exchanges per company."""
-    long = to_long(cardinality, ["n_tickers", "n_sectors", "n_exchanges"], "measure")
+    checkpoint_dir(cardinality.sparkSession)
+    measures = ["n_tickers", "n_sectors", "n_exchanges"]
+    long = to_long(cardinality.select(*measures).checkpoint(), measures, "measure")
     return describe_columns(long, "measure")
 
 
