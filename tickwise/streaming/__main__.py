@@ -8,6 +8,7 @@
     python -m tickwise.streaming update-activity --landing L --sink S --checkpoint C \
         [--lateness "2 days"]
     python -m tickwise.streaming merge-feed --landing L --history H --checkpoint C [--seed P]
+    python -m tickwise.streaming new-highs --landing L --history P --sink S --checkpoint C
     python -m tickwise.streaming ingest-lines --landing L --sink S --quarantine Q --checkpoint C
 
 By default a job processes what has landed and stops; ``--every "30 seconds"`` keeps
@@ -20,7 +21,7 @@ from __future__ import annotations
 import argparse
 
 from tickwise.session import build_session
-from tickwise.streaming import feed, lines
+from tickwise.streaming import feed, highs, lines
 
 
 def main(argv=None) -> None:
@@ -61,6 +62,8 @@ def main(argv=None) -> None:
             feed.init_history(spark.read.parquet(a.seed), a.history, a.granularity)
         q = feed.start_merge_feed_into_history(spark, a.landing, a.history, a.checkpoint,
                                                granularity=a.granularity, **trigger)
+    elif a.job == "new-highs":
+        q = highs.start_new_highs(spark, a.landing, spark.read.parquet(a.history), a.sink, a.checkpoint, **trigger)
     elif a.job == "ingest-lines":
         q = lines.start_price_line_ingest(
             spark, a.landing, a.sink, a.quarantine, a.checkpoint, prefix=a.landing,
