@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickwise.operators import cleaning
 from tickwise.operators.ingest import parse_price_lines, rejected_price_lines as rejected
 from tickwise.plans import (approx, comovement, delivery, feed_quality, growth, models, profiling, refresh,
-                            sectors, signals, trends)
+                            sectors, signals, trends, yearbook)
 from tickwise.session import run_folder
 from tickwise.sources.partitioned import partition_by_year, read_year_range
 from tickwise.sources.tables import read_table
@@ -343,6 +343,10 @@ def exchange_listing_flows(spark, root):
     return sectors.exchange_listing_flows(_prices(spark, root), _listings(spark, root))
 
 
+def market_yearbook(spark, root):
+    return yearbook.market_yearbook(_prices(spark, root), _listings(spark, root))
+
+
 # Signals, co-movement and feed quality
 
 def comoving_tickers(spark, root):
