@@ -145,18 +145,19 @@ def publish_reports(spark: SparkSession, prices: DataFrame, listings: DataFrame,
     prefix = f"{database}." if database else ""
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    clean = clean_prices(prices)
+    # Stored first, so that every report reads the cleaned rows instead of the raw ones.
+    clean_prices(prices).write.mode("overwrite").parquet(f"{out}/tables/clean_prices")
+    prices = tables.external_table(spark, f"{prefix}clean_prices", f"{out}/tables/clean_prices")
     reports = {
         "top_growth": growth.top_growth(prices),
         "sector_trend": sectors.sector_trend(prices, listings),
         "same_trend_pairs": trends.same_trend_pairs(prices, listings),
     }
     intermediates = {
-        "clean_prices": clean,
         "company_trends": trends.company_trends(prices, listings),
         "sector_year_endpoints": sectors.sector_year_endpoints(prices, listings),
     }
-    published = []
+    published = [(f"{prefix}clean_prices", "table", f"{out}/tables/clean_prices")]
     for name, df in {**intermediates, **reports}.items():
         path = f"{out}/tables/{name}"
         df.write.mode("overwrite").parquet(path)
