@@ -42,7 +42,7 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 # Values that one task sorts at most to find a quantile, unless more are equal.
-SORTED = 500_000
+SORTED = 20_000
 # Cut points taken from a sketch, and how far off their ranks may be (a share of all values).
 CUTS, SKETCH, OFF = 200, 1024, 0.006
 
