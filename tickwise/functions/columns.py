@@ -64,3 +64,8 @@ def utc_date(ts) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     days = F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int")
     return F.date_from_unix_date(days)
+
+
+def utc_hour(ts) -> Column:
+    """The UTC hour (0-23) of a timestamp, whatever the session time zone."""
+    return F.pmod(F.floor(F.unix_micros(_col(ts)) / F.lit(3_600_000_000)), F.lit(24)).cast("int")

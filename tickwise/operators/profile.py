@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -59,7 +60,7 @@ class Bracket:
 
     of: object
     q: float
-    n: int
+    place: float
     low: float
     high: float
     cuts: list[float]
@@ -70,8 +71,8 @@ class Bracket:
 
     @property
     def ranks(self) -> tuple[int, int]:
-        """The two places, from 0, between which the quantile lies."""
-        return math.floor(self.q * (self.n - 1)), math.ceil(self.q * (self.n - 1))
+        """The two ranks, from 0, between which the quantile's place lies."""
+        return math.floor(self.place), math.ceil(self.place)
 
     def proposal(self) -> tuple[float, float]:
         """A narrower range that should hold both places."""
@@ -91,9 +92,19 @@ class Bracket:
             self.done = self.off > 1
 
 
+def interpolated(q: float, n: int) -> float:
+    """Place of a quantile among n sorted values, from 0: between two values it is interpolated."""
+    return q * (n - 1)
+
+
+def nearest_rank(q: float, n: int) -> float:
+    """Place of the smallest value that at least a share q of n sorted values doesn't exceed."""
+    return max(0, math.ceil(round(q * n, 6)) - 1)
+
+
 def exact_quantiles(values: DataFrame, by: str, probs: list[float], most: int = SORTED,
-                    summary: list | None = None) -> DataFrame:
-    """(by, q, value): exact quantiles per ``by``, linearly interpolated at position q * (n - 1).
+                    summary: list | None = None, place: Callable[[float, int], float] = interpolated) -> DataFrame:
+    """(by, q, value): exact quantiles per ``by``, at the ``place`` that q has among n sorted values.
 
     ``values`` has (by, value) rows; nulls are ignored.  A sketch of the values
     brackets each quantile; a pass over the values then counts what lies below
@@ -108,7 +119,7 @@ def exact_quantiles(values: DataFrame, by: str, probs: list[float], most: int =
     spark, kind = values.sparkSession, values.schema[by].dataType.simpleString()
     if summary is None:
         summary = summarise(values, by)
-    brackets = [Bracket(r[by], q, r["count"], r["min"], r["max"], r["cuts"], r["count"]) for r in summary for q in probs]
+    brackets = [Bracket(r[by], q, place(q, r["count"]), r["min"], r["max"], r["cuts"], r["count"]) for r in summary for q in probs]
 
     def held(rows: list[tuple], columns: str) -> DataFrame:
         """The values inside the bracket of each row."""
@@ -131,12 +142,12 @@ def exact_quantiles(values: DataFrame, by: str, probs: list[float], most: int =
             bracket.narrow(low, high, under["all"] if under else 0, inside["inside"] if inside else 0,
                            inside["cuts"] if inside else None)
 
-    rows = [(b.of, b.q, b.low, b.high, b.below, *b.ranks, b.q * (b.n - 1) - b.ranks[0]) for b in brackets]
+    rows = [(b.of, b.q, b.low, b.high, b.below, *b.ranks, float(b.place - b.ranks[0])) for b in brackets]
     keys = ["_by", "q", "below", "first", "last", "part"]
     equal = (held(rows, ", below long, first long, last long, part double").groupBy(*keys, "value")
              .agg(F.count("*").alias("copies")))
     upto = F.col("below") + F.sum("copies").over(Window.partitionBy("_by", "q").orderBy("value"))
-    at = lambda place: F.max(F.when((F.col("upto") - F.col("copies") <= F.col(place)) & (F.col(place) < F.col("upto")),
+    at = lambda rank: F.max(F.when((F.col("upto") - F.col("copies") <= F.col(rank)) & (F.col(rank) < F.col("upto")),
                                     F.col("value")))
     return (equal.withColumn("upto", upto).groupBy("_by", "q", "part").agg(at("first").alias("a"), at("last").alias("b"))
             .select(F.col("_by").alias(by), "q", (F.col("a") + (F.col("b") - F.col("a")) * F.col("part")).alias("value")))

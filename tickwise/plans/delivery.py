@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.operators.cleaning import clean_prices
-from tickwise.operators.ingest import parse_price_lines
+from tickwise.operators.ingest import parse_price_lines, rejection_reason, split_lines, typed_fields
 from tickwise.operators.merge import delivered_rows, final_bars, upsert_history
 from tickwise.schemas import BAR_VALUES, PRICE_COLUMNS
 
@@ -71,3 +71,39 @@ def feed_completeness(history: DataFrame, updates: DataFrame) -> DataFrame:
         F.count_if(in_feed & in_hist).alias("both"),
         F.count_if(in_feed & ~in_hist).alias("feed_only"),
         F.count_if(in_hist & ~in_feed).alias("history_only"))
+
+
+def delivery_audit(lines: DataFrame, history: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per delivered file: its lines by kind, unknown tickers, days new or restated, and what it repeats.
+
+    Files are copies when they have the same text under every line number; they
+    are compared by two 64-bit sums of line hashes, so no file is gathered in one
+    task.  Repeated rows of ``history`` and ``listings`` change nothing.
+    """
+    typed = typed_fields()
+    judged = split_lines(lines).select(
+        "file", "line_no", "line", typed["ticker"].alias("ticker"), typed["date"].alias("date"),
+        F.when(F.col("is_header"), "header").otherwise(F.coalesce(rejection_reason(), F.lit("valid"))).alias("kind"))
+    total = lambda *columns: F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))
+    kinds = (judged.groupBy("file", "kind")
+             .agg(F.count("*").alias("n"), total("line_no", "line").alias("a"), total("line", "line_no").alias("b")))
+    rejected = ~F.col("kind").isin("header", "valid")
+    of_kind = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+    files = (kinds.groupBy("file")
+             .agg(F.sum("n").alias("lines"), of_kind(F.col("kind") == "header").alias("headers"),
+                  of_kind(F.col("kind") == "valid").alias("valid"), of_kind(rejected).alias("rejected"),
+                  F.array_sort(F.collect_list(F.when(rejected, F.struct(F.col("kind").alias("reason"),
+                                                                        F.col("n").alias("lines"))))).alias("reasons"),
+                  F.sum("a").alias("a"), F.sum("b").alias("b"))
+             .withColumn("first", F.min("file").over(Window.partitionBy("lines", "a", "b"))))
+
+    days = judged.where("kind = 'valid'").groupBy("file", "ticker", "date").agg(F.count("*").alias("n"))
+    listed = listings.select("ticker").distinct().withColumn("listed", F.lit(True))
+    stored = history.select("ticker", "date").distinct().withColumn("stored", F.lit(True))
+    keys = (days.join(stored, ["ticker", "date"], "left").join(listed, "ticker", "left").groupBy("file")
+            .agg(F.sum(F.when(F.col("listed").isNull(), F.col("n")).otherwise(0)).alias("unlisted"),
+                 F.count_if(F.col("stored").isNull()).alias("new_days"), F.count("stored").alias("restated_days")))
+    none = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return (files.join(keys, "file", "left")
+            .select("file", "lines", "headers", "valid", "rejected", "reasons", none("unlisted"), none("new_days"),
+                    none("restated_days"), F.when(F.col("first") != F.col("file"), F.col("first")).alias("copy_of")))

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import year_of
-from tickwise.operators.cleaning import known_sector_listings
+from tickwise.operators.cleaning import clean_prices, known_sector_listings
 from tickwise.operators.ingest import parse_price_lines, rejected_price_lines
-from tickwise.operators.merge import delivered_rows, upsert_history
-from tickwise.plans.sectors import sector_trend
-from tickwise.schemas import PRICE_COLUMNS
-from tickwise.sources.partitioned import read_year_range
+from tickwise.operators.merge import delivered_rows
+from tickwise.plans.figures import group_years, note_touched, stored_ticker_years
+from tickwise.schemas import PRICE_COLUMNS, PRICES
 from tickwise.sources.reports import write_tsv
 from tickwise.sources.sinks import rewrite_partitions
 
@@ -25,16 +24,29 @@ def merge_into_history(spark: SparkSession, history: str, bars: DataFrame) -> No
     so does the next merge of other bars before its own.  Bars merged again win
     over those merged since.
     """
-    content = bars.agg(F.sum(F.xxhash64(*PRICE_COLUMNS).cast("decimal(38,0)"))).first()[0]
+    replace_in_history(spark, history, bars.select(*PRICE_COLUMNS, F.lit(True).alias("held")))
+
+
+def replace_in_history(spark: SparkSession, history: str, bars: DataFrame) -> None:
+    """Like ``merge_into_history``, but the ticker-days of ``bars`` that are not ``held`` lose their bar."""
+    content = bars.agg(F.sum(F.xxhash64(*PRICE_COLUMNS, "held").cast("decimal(38,0)"))).first()[0]
     if content is None:
         return
+    note_touched(bars, history)
 
     def merge(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
-        new = batch.select(*PRICE_COLUMNS)
-        merged = new if existing is None else upsert_history(existing, new)
-        return merged.withColumn("year", year_of("date"))
+        new = batch.where("held").select(*PRICE_COLUMNS)
+        if existing is not None:
+            new = clean_prices(existing).join(batch, ["ticker", "date"], "left_anti").unionByName(new)
+        return new.withColumn("year", year_of("date"))
 
     rewrite_partitions(spark, history, bars.withColumn("year", year_of("date")), "year", merge, epoch_id=int(content))
+    lost = bars.where("not held").select("ticker", "date")
+    if lost.isEmpty():
+        return
+    # A year without any bar left has no merged rows that could replace its folder.
+    for row in spark.read.parquet(history).join(lost, ["ticker", "date"], "left_semi").select("year").distinct().collect():
+        spark.createDataFrame([], PRICES).write.mode("overwrite").parquet(f"{history.rstrip('/')}/year={row[0]}")
 
 
 def refresh_sector_report(spark: SparkSession, history: str, lines: DataFrame, listings: DataFrame, out: str,
@@ -43,7 +55,8 @@ def refresh_sector_report(spark: SparkSession, history: str, lines: DataFrame, l
 
     ``out`` receives the rejected lines (``quarantine``), the delivered bars
     (``delivery``) and the new report as tab-separated text (``report``).  The
-    lines are parsed once for the merge, and both reports read only their years.
+    lines are parsed once for the merge.  Both reports add up stored yearly figures
+    of the tickers, of which only those that the delivery touches are computed anew.
     When a stopped call is repeated, "before" is the history as the stop left it.
     """
     rejected_price_lines(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
@@ -52,7 +65,8 @@ def refresh_sector_report(spark: SparkSession, history: str, lines: DataFrame, l
     bars = spark.read.parquet(f"{out}/delivery")
 
     def stored_report(name: str) -> DataFrame:
-        report = sector_trend(read_year_range(spark, history, start, end), listings, start, end)
+        years = stored_ticker_years(spark, history).where(F.col("year").between(start, end))
+        report = group_years(years.join(known_sector_listings(listings), "ticker"), "sector")
         report.write.mode("overwrite").parquet(f"{out}/{name}")
         return spark.read.parquet(f"{out}/{name}")
 

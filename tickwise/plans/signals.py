@@ -44,3 +44,23 @@ def moving_average_crossovers(prices: DataFrame, short: int = 50, long: int = 20
     return (states.where("above != was_above")
             .select("ticker", "date", F.when(F.col("above"), "golden").otherwise("death").alias("signal"),
                     "short_avg", "long_avg"))
+
+
+def market_breadth(prices: DataFrame, days: int = 364) -> DataFrame:
+    """Per trading day, how many tickers rose, fell and left the price range of the past 52 weeks.
+
+    A ticker counts as new high or low once its history covers the ``days`` before.
+    The running sum goes over one row per trading day.
+    """
+    in_order = Window.partitionBy("ticker").orderBy("day")
+    before = in_order.rangeBetween(-days, -1)
+    moves = (clean_prices(prices).withColumn("day", F.unix_date("date"))
+             .select("date", F.signum(F.col("close") - F.lag("close").over(in_order)).alias("move"),
+                     (F.col("day") - F.min("day").over(in_order) >= days).alias("known"),
+                     (F.col("high") > F.max("high").over(before)).alias("above"),
+                     (F.col("low") < F.min("low").over(before)).alias("below")))
+    return (moves.groupBy("date")
+            .agg(F.count_if(F.expr("move > 0")).alias("advancing"), F.count_if(F.expr("move < 0")).alias("declining"),
+                 F.count_if(F.expr("move = 0")).alias("unchanged"), F.count_if(F.expr("known and above")).alias("new_highs"),
+                 F.count_if(F.expr("known and below")).alias("new_lows"))
+            .withColumn("advance_line", F.sum(F.col("advancing") - F.col("declining")).over(Window.orderBy("date"))))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import cleaning
 from tickwise.operators.ingest import parse_price_lines, rejected_price_lines as rejected
-from tickwise.plans import (approx, comovement, delivery, feed_quality, growth, models, profiling, refresh,
-                            sectors, signals, trends, yearbook)
+from tickwise.plans import (approx, comovement, delivery, feed_quality, growth, holdings, models, profiling, refresh,
+                            sectors, signals, trends, undo, yearbook)
 from tickwise.session import run_folder
 from tickwise.sources.partitioned import partition_by_year, read_year_range
 from tickwise.sources.tables import read_table
@@ -281,6 +281,20 @@ def refresh_sector_report(spark, root):
                                          run_folder(spark, "sector_refresh"))
 
 
+def delivery_audit(spark, root):
+    return delivery.delivery_audit(_lines(spark, root), _prices(spark, root), _listings(spark, root))
+
+
+def undo_delivery(spark, root):
+    """Deliver all files, then take back the last one that is no redelivery, with its redelivery."""
+    history, replaced = run_folder(spark, "prices_by_year"), run_folder(spark, "replaced_bars")
+    partition_by_year(_prices(spark, root), history, min_year=0)
+    lines = _lines(spark, root)
+    undo.deliver(spark, history, replaced, lines)
+    file = lines.where("not endswith(file, '.retry')").agg(F.max("file")).first()[0]
+    return undo.undo_delivery(spark, history, replaced, lines, [file, f"{file}.retry"], run_folder(spark, "undone"))
+
+
 def publish_report_tables(spark, root):
     from tickwise.jobs import publish_reports
     out = run_folder(spark, "published")
@@ -369,6 +383,22 @@ def moving_average_crossovers(spark, root):
     return signals.moving_average_crossovers(_prices(spark, root), 50, 200)
 
 
+def market_breadth(spark, root):
+    return signals.market_breadth(_prices(spark, root))
+
+
+def momentum_backtest(spark, root):
+    return holdings.momentum_backtest(_prices(spark, root))
+
+
+def holding_period_odds(spark, root):
+    return holdings.holding_period_odds(_prices(spark, root), (1, 3, 5, 10, 20))
+
+
+def feed_hourly_bars(spark, root):
+    return feed_quality.feed_hourly_bars(_updates(spark, root))
+
+
 def bars_known_at_close(spark, root):
     return feed_quality.bars_known_at_close(_updates(spark, root))
 
