@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "tickwise" / "plans" / "sql"
-TABLES = ("listings", "daily_prices", "bar_updates", "price_lines")
+TABLES = ("listings", "daily_prices", "bar_updates", "price_lines", "update_publishers")
 
 
 def result_sql(name: str) -> str:

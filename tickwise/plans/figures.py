@@ -64,9 +64,10 @@ def stored_ticker_years(spark: SparkSession, history: str) -> DataFrame:
     stored = f"{history}/_ticker_years"
     finish_stopped_merges(spark, history, "year")
     notes = pending_copies(spark, f"{history}/_touched")
+    # Only a static overwrite marks the folder as complete.
     if not pending_copies(spark, history, "_ticker_years"):
         (ticker_years(clean_prices(spark.read.parquet(history))).hint("rebalance", "year")
-         .write.mode("overwrite").partitionBy("year").parquet(stored))
+         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year").parquet(stored))
     elif notes:
         touched = spark.read.parquet(*notes).distinct()
 
