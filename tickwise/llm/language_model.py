@@ -116,33 +116,49 @@ def count_filter(docs: DataFrame, most_bytes: int = FILTER_BYTES) -> tuple[Model
     """Model of the words and word pairs of ``docs`` (text), and the pair slices (part, bits) beyond
     the ``most_bytes`` that it holds."""
     n = parts(docs.sparkSession)
-    names = ["keys", "counts", "pairs"]
+    names = ["keys", "counts", "pairs", "repeated", "times"]
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pairs = Packer(n, ["keys", "counts"]), Packer(n, ["pairs"])
+        words, once, more = Packer(n, ["keys", "counts"]), Packer(n, ["pairs"]), Packer(n, ["repeated", "times"])
+        held, size = [], 0
         schema = pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in names)])
 
         def full(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in rows:
                 yield pa.RecordBatch.from_pylist(batch.to_pylist(), schema)
 
+        def add_up() -> Iterator[pa.RecordBatch]:
+            """Pairs that were held up to now: those seen once alone, others with their counts."""
+            keys, counts = np.unique(np.concatenate(held), return_counts=True)
+            single, several = keys[counts == 1], keys[counts > 1]
+            yield from full(once.add(part_of(single, n), single))
+            yield from full(more.add(part_of(several, n), several, counts[counts > 1].astype(np.uint32)))
+
         for _, data, offsets in pieces(batches):
             tokens, _ = token_hashes(data, offsets)
             keys, counts = np.unique(tokens, return_counts=True)
             yield from full(words.add(part_of(keys, n), keys, counts.astype(np.uint32)))
-            both = pair_hashes(tokens)
-            yield from full(pairs.add(part_of(both, n), both))
-        yield from full(words.flush())
-        yield from full(pairs.flush())
+            held.append(pair_hashes(tokens))
+            size += held[-1].nbytes
+            if size >= FLUSH_BYTES:
+                yield from add_up()
+                held, size = [], 0
+        if held:
+            yield from add_up()
+        for packer in (words, once, more):
+            yield from full(packer.flush())
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = [b for b in batches if b.num_rows]
         if not batches:
             return
-        items = unpack(batches, {"keys": np.uint64, "counts": np.uint32, "pairs": np.uint64})
+        items = unpack(batches, {"keys": np.uint64, "counts": np.uint32, "pairs": np.uint64, "repeated": np.uint64,
+                                 "times": np.uint32})
         words, which = np.unique(items["keys"], return_inverse=True)
         counts = np.bincount(which, items["counts"], len(words)).astype(np.int64)
-        pairs, often = np.unique(items["pairs"], return_counts=True)
+        pairs, which = np.unique(np.concatenate([items["pairs"], items["repeated"]]), return_inverse=True)
+        often = (np.bincount(which[:len(items["pairs"])], minlength=len(pairs))
+                 + np.bincount(which[len(items["pairs"]):], items["times"], len(pairs)).astype(np.int64))
         top = np.argsort(-counts, kind="stable")[:HEAD_WORDS // n]
         yield pa.RecordBatch.from_pylist([{
             "part": batches[0].column(0)[0].as_py(), "word_bits": build_slice(words, counts).tobytes(),
