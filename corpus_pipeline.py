@@ -28,11 +28,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut the 400-byte passages that occur more than once; a text with nothing left goes.
+    """Cut the 200-byte passages that occur more than once; a text with nothing left goes.
 
-    A cut can split a character; its remaining bytes are dropped.
+    Fifty words of plain text take 250 to 400 bytes, so a passage of that many
+    words is found.  A cut can split a character; its remaining bytes are dropped.
     """
-    cut = repeated_text.remove_repeats(docs, length=400, characters=True)
+    cut = repeated_text.remove_repeats(docs, length=200, characters=True)
     text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
     return (cut.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long"))
             .where("n_removed = 0 or n_chars > 0").select(docs.columns))
